@@ -59,6 +59,11 @@ def exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(_list_names(spark, f"{root}/{name}/{COMMITS}"))
 
 
+def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    """Whether ``version`` of ``name`` has been committed."""
+    return version in _list_names(spark, f"{root}/{name}/{COMMITS}")
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     names = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}") if not n.startswith(".")]
     return max(names) if names else None
