@@ -64,6 +64,13 @@ def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool
     return version in _list_names(spark, f"{root}/{name}/{COMMITS}")
 
 
+def version_before(spark: SparkSession, root: str, name: str, version: str) -> str | None:
+    """The greatest committed version of ``name`` older than ``version``."""
+    older = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}")
+             if not n.startswith(".") and n < version]
+    return max(older) if older else None
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     names = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}") if not n.startswith(".")]
     return max(names) if names else None
