@@ -16,6 +16,8 @@ from storeflow.operators.joins import bounded_collect
 
 # Most sites that may be carried inside the plan.
 MAX_SITES = 5_000
+# Up to this many sites, each site's distance is its own expression.
+UNROLL_SITES = 64
 
 
 def nearest_site(df: DataFrame, lat: str, lon: str, sites: DataFrame, site_id: str,
@@ -32,16 +34,25 @@ def nearest_site(df: DataFrame, lat: str, lon: str, sites: DataFrame, site_id: s
         .select(site_id, site_lat, site_lon), max_sites)
     if not rows:
         raise ValueError("no site has coordinates")
-    site_array = F.array(*[
-        F.struct(F.lit(r[0]).alias("id"), F.lit(float(r[1])).alias("lat"),
-                 F.lit(float(r[2])).alias("lon")) for r in rows])
-
-    def pair(s: Column) -> Column:
-        dist = haversine_distance(F.col(lat), F.col(lon), s["lat"], s["lon"], unit=unit)
-        return F.struct(dist.alias("d"), s["id"].alias("id"))
-
-    best = F.array_min(F.transform(site_array, pair))
+    if len(rows) <= UNROLL_SITES:
+        # One plain expression per site keeps the whole computation in generated code.
+        best = F.array_min(F.array(*[
+            F.struct(haversine_distance(F.col(lat), F.col(lon), F.lit(float(r[1])),
+                                        F.lit(float(r[2])), unit=unit).alias("d"),
+                     F.lit(r[0]).alias("id")) for r in rows]))
+    else:
+        site_array = F.array(*[
+            F.struct(F.lit(r[0]).alias("id"), F.lit(float(r[1])).alias("lat"),
+                     F.lit(float(r[2])).alias("lon")) for r in rows])
+
+        def pair(s: Column) -> Column:
+            dist = haversine_distance(F.col(lat), F.col(lon), s["lat"], s["lon"], unit=unit)
+            return F.struct(dist.alias("d"), s["id"].alias("id"))
+
+        best = F.array_min(F.transform(site_array, pair))
     has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    return df.select("*",
-                     F.when(has_point, best["id"]).alias(f"nearest_{site_id}"),
-                     F.when(has_point, best["d"]).alias(f"distance_{unit}"))
+    # The nearest pair is computed once in its own projection and then split.
+    paired = df.select("*", F.when(has_point, best).alias("__nearest"))
+    return paired.select(*[F.col(f"`{c}`") for c in df.columns],
+                         F.col("__nearest.id").alias(f"nearest_{site_id}"),
+                         F.col("__nearest.d").alias(f"distance_{unit}"))
