@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeflow.operators.ordering import with_neighbours
+
 
 def _q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -256,16 +258,25 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1,
                       datepart: str | None = None, group_by: Sequence[str] = (),
-                      order_by: Sequence[str] = (), where=None) -> DataFrame:
+                      order_by: Sequence[str] = (), where=None,
+                      spread_groups: bool | None = None) -> DataFrame:
     """Rows that are not their predecessor plus the step (gaps and repeats fail).
 
     Rows are ordered by ``column`` then ``order_by`` within each group; the
     first row and NULLs pass. Adds ``previous_<column>``.
+
+    Ungrouped (and with ``spread_groups``), the predecessor is found with
+    :func:`with_neighbours`, which never puts a whole table or group into one
+    task; otherwise a window per group is used.
     """
     prev = f"previous_{column}"
-    w = Window.partitionBy(*[_q(g) for g in group_by]).orderBy(
-        _q(column).asc_nulls_last(), *[_q(o) for o in order_by])
-    with_prev = _filtered(df, where).withColumn(prev, F.lag(_q(column)).over(w))
+    rows = _filtered(df, where)
+    order = [_q(column).asc_nulls_last(), *[_q(o).asc() for o in order_by]]
+    if spread_groups or (spread_groups is None and not group_by):
+        with_prev = with_neighbours(rows, list(group_by), order, previous={prev: column})
+    else:
+        w = Window.partitionBy(*[_q(g) for g in group_by]).orderBy(*order)
+        with_prev = rows.withColumn(prev, F.lag(_q(column)).over(w))
     if datepart:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev))
     else:
@@ -276,7 +287,8 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1,
 def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | Column,
                               partition_by: Sequence[str] = (), gaps: str = "allowed",
                               zero_length_range_allowed: bool = False,
-                              tie_breakers: Sequence[str] = ()) -> DataFrame:
+                              tie_breakers: Sequence[str] = (),
+                              spread_groups: bool | None = None) -> DataFrame:
     """Ranges that are empty or reversed, or that overlap (or touch/gap) the next one.
 
     Within each partition, rows are ordered by lower bound (NULL last), upper
@@ -284,21 +296,29 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | C
     length is allowed). ``next_ok`` compares upper with the next lower: <= for
     ``gaps='allowed'``, = for ``'not_allowed'`` and < for ``'required'``; the
     last row passes it. NULL bounds fail. Rows failing either rule are returned
-    with both flags.
+    with both flags. Ungrouped (and with ``spread_groups``) the next row is
+    found without funnelling a group into one task.
     """
     lo = _q(lower) if isinstance(lower, str) else lower
     hi = _q(upper) if isinstance(upper, str) else upper
     cmp_next = {"allowed": operator.le, "not_allowed": operator.eq,
                 "required": operator.lt}[gaps]
     cmp_self = operator.le if zero_length_range_allowed else operator.lt
-    w = Window.partitionBy(*[_q(p) for p in partition_by]).orderBy(
-        lo.asc_nulls_last(), hi.asc_nulls_last(), *[_q(t) for t in tie_breakers])
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
-    next_lower = F.lead(lo).over(w)
-    lower_ok = F.coalesce(cmp_self(lo, hi), F.lit(False))
-    next_ok = F.when(~has_next, F.lit(True)).otherwise(
-        F.coalesce(cmp_next(hi, next_lower), F.lit(False)))
-    flagged = df.select("*", lower_ok.alias("lower_ok"), next_ok.alias("next_ok"))
+    bounded = df.select("*", lo.alias("__lo"), hi.alias("__hi"))
+    order = [F.col("__lo").asc_nulls_last(), F.col("__hi").asc_nulls_last(),
+             *[_q(t).asc() for t in tie_breakers]]
+    if spread_groups or (spread_groups is None and not partition_by):
+        linked = with_neighbours(bounded, list(partition_by), order,
+                                 following={"__next_lo": "__lo"}, has_next="__has_next")
+    else:
+        w = Window.partitionBy(*[_q(p) for p in partition_by]).orderBy(*order)
+        linked = bounded.select("*", F.lead("__lo").over(w).alias("__next_lo"),
+                                F.lead(F.lit(1)).over(w).isNotNull().alias("__has_next"))
+    lower_ok = F.coalesce(cmp_self(F.col("__lo"), F.col("__hi")), F.lit(False))
+    next_ok = F.when(~F.col("__has_next"), F.lit(True)).otherwise(
+        F.coalesce(cmp_next(F.col("__hi"), F.col("__next_lo")), F.lit(False)))
+    flagged = linked.select(*[F.col(f"`{c}`") for c in df.columns],
+                            lower_ok.alias("lower_ok"), next_ok.alias("next_ok"))
     return flagged.filter(~F.col("lower_ok") | ~F.col("next_ok"))
 
 

@@ -8,11 +8,12 @@ order model's columns and thresholds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.business import ORDER_STATUSES
 from storeflow.operators import quality as q
+from storeflow.operators.ordering import with_neighbours
 from storeflow.plans import readers
 from storeflow.plans.core import (
     CURATED_ORDERS_SELECT_SQL,
@@ -253,19 +254,18 @@ SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 def hit_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views whose sequence number is not the previous one's plus one.
 
-    One window per session ordered by (seq, hit_id) gives each row its
-    predecessor. Exact copies of a hit sit next to the original with the same
-    values, so they are dropped after the window without a separate
-    deduplication shuffle: the row after a copy still sees the right
-    predecessor value.
+    Each view's predecessor within its session, in (seq, hit_id) order, is
+    found by :func:`with_neighbours`, so a session with a huge share of all
+    views still spreads over many tasks. Exact copies of a hit carry equal
+    values and sit next to the original, so they are dropped after linking
+    without a separate deduplication shuffle: the row after a copy still
+    sees the right predecessor value.
     """
     hits = read_table(spark, data_dir, "web_hits").select("hit_id", "session_id", "seq")
-    w = Window.partitionBy("session_id").orderBy("seq", "hit_id")
-    flagged = hits.select("hit_id", "session_id", "seq",
-                          F.lag("seq").over(w).alias("previous_seq"),
-                          F.lag("hit_id").over(w).alias("__previous_hit"))
-    distinct = flagged.filter(F.col("__previous_hit").isNull()
-                              | (F.col("__previous_hit") != F.col("hit_id")))
+    linked = with_neighbours(hits, ["session_id"], [F.col("seq").asc(), F.col("hit_id").asc()],
+                             previous={"previous_seq": "seq", "__previous_hit": "hit_id"})
+    distinct = linked.filter(F.col("__previous_hit").isNull()
+                             | (F.col("__previous_hit") != F.col("hit_id")))
     return distinct.filter(F.col("previous_seq").isNotNull()
                            & (F.col("seq") != F.col("previous_seq") + 1)).drop("__previous_hit")
 
@@ -286,7 +286,8 @@ def segment_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     upper = F.coalesce(F.col("valid_to"), F.lit("9999-12-31").cast("date"))
     return q.mutually_exclusive_ranges(
         periods, "valid_from", upper, partition_by=["customer_id"], gaps="allowed",
-        zero_length_range_allowed=False, tie_breakers=["period_id"]).select(
+        zero_length_range_allowed=False, tie_breakers=["period_id"],
+        spread_groups=True).select(
         "period_id", "customer_id", "valid_from", "valid_to", "lower_ok", "next_ok")
 
 

@@ -227,3 +227,28 @@ def test_columns_match_and_report(spark):
     warn = q.CheckSpec("t", "not_null", "s", base=data, row_failures=F.count_if(F.col("s").isNull()),
                        severity="warn")
     assert q.quality_report([warn]).first().status == "warn"
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_neighbours_match_windows_with_a_hot_group(spark, partitions):
+    from pyspark.sql import Window
+
+    from storeflow.operators.ordering import with_neighbours
+    data = [(i, "hot" if i % 3 == 0 else (None if i % 11 == 0 else f"g{i % 7}"),
+             None if i % 13 == 0 else (i * 37) % 50) for i in range(600)]
+    df = spark.createDataFrame(data, "id int, g string, v int")
+    order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
+    got = with_neighbours(df, ["g"], order, previous={"pv": "v"}, following={"nid": "id"},
+                          has_next="hn", partitions=partitions)
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.select("*", F.lag("v").over(w).alias("pv"), F.lead("id").over(w).alias("nid"),
+                     F.lead(F.lit(1)).over(w).isNotNull().alias("hn"))
+    assert rows(got) == rows(want)
+
+
+def test_ungrouped_ordered_checks(spark):
+    df = spark.createDataFrame([(n,) for n in [1, 2, 3, 5, 5, 6, None]], "n int")
+    assert rows(q.sequential_values(df, "n").select("n", "previous_n")) == [(5, 3), (5, 5)]
+    r = spark.createDataFrame([(1, 3), (3, 4), (3, 5), (7, 7)], "lo int, hi int")
+    assert rows(q.mutually_exclusive_ranges(r, "lo", "hi").select("lo", "hi")) == [
+        (3, 4), (7, 7)]
