@@ -19,6 +19,7 @@ from storeflow.plans import readers
 from storeflow.plans.checks import NEWEST_ORDER_VERSIONS_SQL
 from storeflow.plans.marts import curated_orders
 from storeflow.plans.params import DEFAULT_RUN_TS
+from storeflow.plans.readers import HOT_CUSTOMER_SHARE
 from storeflow.plans.staging import stage_customers, stage_orders
 from storeflow.sources.collections import read_table
 from storeflow.sources import tables
@@ -243,7 +244,7 @@ class IncrementalCurator:
 
         if old_cur is None:
             cur = curated_orders(stage_orders(lo, self.run_ts), stage_customers(lc, self.run_ts),
-                                 self.run_ts)
+                                 self.run_ts, hot_key_share=HOT_CUSTOMER_SHARE)
         else:
             touched_orders = new_o.select(F.col("order_id").alias("__k"))
             touched_customers = new_c.select(F.col("customer_id").alias("__c"))

@@ -24,6 +24,7 @@ from storeflow.functions.business import (
     ticket_band,
     value_segment,
 )
+from storeflow.operators.joins import skew_aware_join
 from storeflow.plans.params import run_ts_column
 
 CURATED_ORDERS_COLUMNS = [
@@ -43,12 +44,18 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None) -> DataFrame:
+def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None,
+                   hot_key_share: float | None = None) -> DataFrame:
     """Staged orders enriched with their customer, value band, flags and hours.
 
     Each order row pairs with every customer row of the same id (so repeated
     customer ids multiply orders) or, without a match, appears once with NULL
     customer columns. The flags are three-valued: NULL inputs give NULL.
+
+    With ``hot_key_share``, customers placing at least that share of all
+    orders are joined map-side from a broadcast of their own customer rows
+    (see :func:`skew_aware_join`), so a bulk account never becomes one huge
+    shuffle partition; other orders take the ordinary shuffle join.
     """
     o = orders.select(
         "order_id", "customer_id", "order_status", "total_amount", "currency",
@@ -60,7 +67,10 @@ def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None) -> Data
         F.col("phone").alias("customer_phone"),
         F.col("segment").alias("customer_segment"),
         F.col("customer_created_at"))
-    joined = o.join(c, o["customer_id"] == c["__cust_key"], "left")
+    if hot_key_share:
+        joined = skew_aware_join(o, c, "customer_id", "__cust_key", "left", hot_key_share)
+    else:
+        joined = o.join(c, o["customer_id"] == c["__cust_key"], "left")
     is_premium = F.col("customer_segment") == F.lit("premium")
     return joined.select(
         "order_id", "customer_id", "order_status", "total_amount", "currency",

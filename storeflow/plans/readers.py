@@ -32,9 +32,14 @@ def staged_customers(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS)
     return stage_customers(customer_docs(spark, data_dir), run_ts)
 
 
+# Customers placing at least this share of all orders are joined map-side.
+HOT_CUSTOMER_SHARE = 0.01
+
+
 def curated(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     return curated_orders(staged_orders(spark, data_dir, run_ts),
-                          staged_customers(spark, data_dir, run_ts), run_ts)
+                          staged_customers(spark, data_dir, run_ts), run_ts,
+                          hot_key_share=HOT_CUSTOMER_SHARE)
 
 
 def summary(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from storeflow.plans.core import CURATED_CHECKS_SQL, STAGING_CHECKS_SQL
 from storeflow.plans.marts import curated_orders, customer_summary
 from storeflow.plans.params import DEFAULT_RUN_TS
+from storeflow.plans.readers import HOT_CUSTOMER_SHARE
 from storeflow.plans.staging import stage_customers, stage_orders
 from storeflow.plans.suites import curated_report, staging_report
 from storeflow.sources.collections import read_collection, table_path
@@ -107,7 +108,8 @@ def refresh(spark: SparkSession, sources: dict[str, str], warehouse: str,
 
     if staging_ok:
         if not run.done("curated_orders"):
-            run.publish(curated_orders(stg_o, stg_c, run_ts), curated, "curated_orders")
+            run.publish(curated_orders(stg_o, stg_c, run_ts, hot_key_share=HOT_CUSTOMER_SHARE),
+                        curated, "curated_orders")
             run.finish("curated_orders")
         if not run.done("customer_summary"):
             run.publish(customer_summary(stg_o, stg_c, run_ts), curated,

@@ -278,7 +278,9 @@ def curated_from_latest(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_T
     customers = stage_customers(
         readers.newest_customer_versions(readers.customer_docs(spark, data_dir)), run_ts)
     root = run_folder(spark, "curated")
-    publish_table(curated_orders(orders, customers, run_ts), root, "curated_orders_latest")
+    publish_table(curated_orders(orders, customers, run_ts,
+                                 hot_key_share=readers.HOT_CUSTOMER_SHARE),
+                  root, "curated_orders_latest")
     return read_published(spark, root, "curated_orders_latest")
 
 

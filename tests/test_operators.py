@@ -252,3 +252,18 @@ def test_ungrouped_ordered_checks(spark):
     r = spark.createDataFrame([(1, 3), (3, 4), (3, 5), (7, 7)], "lo int, hi int")
     assert rows(q.mutually_exclusive_ranges(r, "lo", "hi").select("lo", "hi")) == [
         (3, 4), (7, 7)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_aware_join_matches_plain_join(spark, how, broadcast_rows):
+    from storeflow.operators.joins import skew_aware_join
+    left = spark.createDataFrame(
+        [(i, "HOT" if i % 2 else (None if i % 5 == 0 else f"k{i % 9}")) for i in range(400)],
+        "id int, k string")
+    right = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("k1", "c"), (None, "n")]
+                                  + [(f"k{i}", "d") for i in range(3, 12)], "rk string, v string")
+    got = skew_aware_join(left, right, "k", "rk", how, hot_share=0.2,
+                          max_broadcast_rows=broadcast_rows, salt_buckets=4)
+    want = left.join(right, left["k"] == right["rk"], how)
+    assert rows(got) == rows(want)
