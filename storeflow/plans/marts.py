@@ -24,7 +24,7 @@ from storeflow.functions.business import (
     ticket_band,
     value_segment,
 )
-from storeflow.operators.joins import skew_aware_join
+from storeflow.operators.joins import hot_keys, skew_aware_join
 from storeflow.plans.params import run_ts_column
 
 CURATED_ORDERS_COLUMNS = [
@@ -45,7 +45,8 @@ SUMMARY_COLUMNS = [
 
 
 def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None,
-                   hot_key_share: float | None = None) -> DataFrame:
+                   hot_key_share: float | None = None,
+                   hot_key_source: DataFrame | None = None) -> DataFrame:
     """Staged orders enriched with their customer, value band, flags and hours.
 
     Each order row pairs with every customer row of the same id (so repeated
@@ -55,7 +56,9 @@ def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None,
     With ``hot_key_share``, customers placing at least that share of all
     orders are joined map-side from a broadcast of their own customer rows
     (see :func:`skew_aware_join`), so a bulk account never becomes one huge
-    shuffle partition; other orders take the ordinary shuffle join.
+    shuffle partition; other orders take the ordinary shuffle join. Hot
+    customers are found in ``hot_key_source`` (a cheap scan with a
+    ``customer_id`` column, such as the raw orders) when given.
     """
     o = orders.select(
         "order_id", "customer_id", "order_status", "total_amount", "currency",
@@ -68,7 +71,9 @@ def curated_orders(orders: DataFrame, customers: DataFrame, run_ts=None,
         F.col("segment").alias("customer_segment"),
         F.col("customer_created_at"))
     if hot_key_share:
-        joined = skew_aware_join(o, c, "customer_id", "__cust_key", "left", hot_key_share)
+        hot = hot_keys(hot_key_source if hot_key_source is not None else o, "customer_id",
+                       hot_key_share)
+        joined = skew_aware_join(o, c, "customer_id", "__cust_key", "left", hot=hot)
     else:
         joined = o.join(c, o["customer_id"] == c["__cust_key"], "left")
     is_premium = F.col("customer_segment") == F.lit("premium")

@@ -274,12 +274,14 @@ def union_order_shards(spark: SparkSession, data_dir: str,
 def curated_from_latest(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Curated orders over the newest version of each order and customer, written
     by full overwrite: one row per order id."""
-    orders = stage_orders(readers.newest_order_versions(readers.order_docs(spark, data_dir)), run_ts)
+    docs = readers.order_docs(spark, data_dir)
+    orders = stage_orders(readers.newest_order_versions(docs), run_ts)
     customers = stage_customers(
         readers.newest_customer_versions(readers.customer_docs(spark, data_dir)), run_ts)
     root = run_folder(spark, "curated")
     publish_table(curated_orders(orders, customers, run_ts,
-                                 hot_key_share=readers.HOT_CUSTOMER_SHARE),
+                                 hot_key_share=readers.HOT_CUSTOMER_SHARE,
+                                 hot_key_source=docs.select("customer_id")),
                   root, "curated_orders_latest")
     return read_published(spark, root, "curated_orders_latest")
 
