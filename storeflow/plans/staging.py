@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeflow.functions.business import cast_money
+from storeflow.functions.documents import address_field
 from storeflow.plans.params import run_ts_column
 
 STG_ORDERS_COLUMNS = [
@@ -36,23 +37,6 @@ def _extracted_at(raw: DataFrame) -> Column:
     return F.lit(None).cast("timestamp")
 
 
-def address_field(raw: DataFrame, column: str, key: str) -> Column:
-    """Text of one address field, whatever form the address takes.
-
-    Works for a struct, a map and JSON text; a missing key gives NULL.
-    """
-    if column not in raw.columns:
-        return F.lit(None).cast("string")
-    dtype = raw.schema[column].dataType
-    if isinstance(dtype, T.StructType):
-        if key not in dtype.fieldNames():
-            return F.lit(None).cast("string")
-        return F.col(column)[key].cast("string")
-    if isinstance(dtype, T.MapType):
-        return F.col(column)[key].cast("string")
-    return F.get_json_object(F.col(column).cast("string"), f"$.{key}")
-
-
 def _ntz(raw: DataFrame, column: str) -> Column:
     if column not in raw.columns:
         return F.lit(None).cast("timestamp_ntz")

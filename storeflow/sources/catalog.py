@@ -55,3 +55,16 @@ def union_matching(spark: SparkSession, schema_pattern: str, table_pattern: str,
     if not names:
         raise ValueError(f"no table matches {schema_pattern}.{table_pattern}")
     return union_relations([(n, spark.table(n)) for n in names], **union_options)
+
+
+def publish_catalog_table(df: DataFrame, database: str, name: str,
+                          location: str | None = None) -> DataFrame:
+    """Rebuild ``database.name`` from ``df`` in the session catalog and return it.
+
+    The namespace is created when missing (at ``location`` if given).
+    """
+    spark = df.sparkSession
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
+    df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")

@@ -267,3 +267,27 @@ def test_skew_aware_join_matches_plain_join(spark, how, broadcast_rows):
                           max_broadcast_rows=broadcast_rows, salt_buckets=4)
     want = left.join(right, left["k"] == right["rk"], how)
     assert rows(got) == rows(want)
+
+
+def test_frame_level_rules(spark, tmp_path):
+    from storeflow.operators import enrich
+    from storeflow.sources.catalog import publish_catalog_table
+    df = spark.createDataFrame(
+        [("completed", 1500.0, "premium", "2024-01-15 09:30:00", "2024-01-15 14:22:00"),
+         (None, None, None, "2024-01-16 11:00:00", None)],
+        "order_status string, total_amount double, customer_segment string, "
+        "order_created_at string, order_updated_at string")
+    out = (df.transform(lambda d: enrich.cast_money_columns(d, ["total_amount"]))
+           .transform(lambda d: enrich.cast_timestamps(d, ["order_created_at", "order_updated_at"]))
+           .transform(enrich.with_ticket_band).transform(enrich.with_order_flags)
+           .transform(enrich.with_processing_hours))
+    first, second = out.orderBy(F.col("order_status").asc_nulls_last()).collect()
+    assert (first.ticket_categoria, first.is_vip_order) == ("alto", True)
+    assert abs(first.processing_hours - 4.8666667) < 1e-6
+    assert (second.ticket_categoria, second.is_completed, second.is_vip_order,
+            second.processing_hours) == ("premium", None, None, None)
+    with pytest.raises(TypeError):
+        enrich.with_safe_difference(df, "d", "total_amount")
+    table = publish_catalog_table(out, "storeflow_test_db", "orders",
+                                  location=str(tmp_path / "db"))
+    assert table.count() == 2
