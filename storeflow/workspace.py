@@ -42,5 +42,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between expensive stages so that a lost executor only recomputes
     work since the last checkpoint.
     """
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return df.checkpoint(eager=True)
