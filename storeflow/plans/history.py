@@ -9,11 +9,12 @@ input was split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.business import cast_money
 from storeflow.operators.dedup import deduplicate
+from storeflow.operators.ordering import with_neighbours
 from storeflow.functions.parsing import normalise_status, parse_amount, parse_local_time
 from storeflow.plans import readers
 from storeflow.plans.checks import NEWEST_ORDER_VERSIONS_SQL
@@ -144,21 +145,22 @@ def segment_snapshot(docs: DataFrame) -> DataFrame:
 
     A row starts at the first version and at each version whose segment
     differs from the previous one (NULL equal to NULL); it is valid until the
-    next row starts. Both windows share the customer partitioning, so the
-    job shuffles once.
+    next row starts. Neighbouring versions are linked with
+    :func:`with_neighbours`, so a customer id carrying a large share of all
+    versions still spreads over many tasks.
     """
     versions = docs.filter(F.col("customer_id").isNotNull()).dropDuplicates(["_id"]).select(
         "customer_id", "segment", "_extracted_at", "_id")
-    w = Window.partitionBy("customer_id").orderBy("_extracted_at", "_id")
-    prev = F.lag("segment").over(w)
-    first = F.row_number().over(w) == 1
-    starts = versions.select("customer_id", "segment", "_extracted_at", "_id",
-                             (first | ~prev.eqNullSafe(F.col("segment"))).alias("__start"))
-    changes = starts.filter("__start")
-    nxt = F.lead("_extracted_at").over(w)
-    return changes.select(
-        "customer_id", "segment", F.col("_extracted_at").alias("valid_from"),
-        nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+    order = [F.col("_extracted_at").asc(), F.col("_id").asc()]
+    linked = with_neighbours(versions, ["customer_id"], order,
+                             previous={"__prev_segment": "segment", "__prev_id": "_id"})
+    starts = linked.filter(F.col("__prev_id").isNull()
+                           | ~F.col("__prev_segment").eqNullSafe(F.col("segment")))
+    bounded = with_neighbours(starts.select("customer_id", "segment", "_extracted_at", "_id"),
+                              ["customer_id"], order, following={"valid_to": "_extracted_at"},
+                              has_next="__has_next")
+    return bounded.select("customer_id", "segment", F.col("_extracted_at").alias("valid_from"),
+                          "valid_to", (~F.col("__has_next")).alias("is_current"))
 
 
 def customer_segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
