@@ -1,4 +1,4 @@
-"""Explicit schemas of the landed collections and reference tables.
+"""Explicit schemas of the landed collections and lookup tables.
 
 Documents are read with these schemas rather than by inference, so that a
 missing field becomes a typed NULL column and nested shapes stay fixed.
