@@ -270,10 +270,11 @@ class IncrementalCurator:
 def incremental_curated_orders(spark: SparkSession, data_dir: str,
                                first_share: float = 0.8) -> DataFrame:
     """Build curated orders from the documents landed up to a cutoff, then merge
-    the later ones incrementally (twice, the second run finding nothing new).
+    the later ones incrementally.
 
     The cutoff is the ``first_share`` quantile of landing times. The result
-    equals the curated orders built at once from the newest versions.
+    equals the curated orders built at once from the newest versions, and a
+    further run with nothing new landed leaves it unchanged.
     """
     orders = readers.order_docs(spark, data_dir)
     customers = readers.customer_docs(spark, data_dir)
@@ -281,5 +282,4 @@ def incremental_curated_orders(spark: SparkSession, data_dir: str,
                                          10_000).alias("q")).first()["q"]
     curator = IncrementalCurator(spark, run_folder(spark, "incremental"))
     curator.run(orders, customers, upto=cut)
-    curator.run(orders, customers)
     return curator.run(orders, customers)

@@ -46,3 +46,17 @@ def test_parsers(spark):
         (None, None, None),
         (None, "2022-08-17 18:09:53", "pending"),
         ("1234.57", None, "refunded")]
+
+
+def test_incremental_rerun_changes_nothing(spark, sf001):
+    import uuid
+    orders = spark.read.parquet(f"{sf001}/order_docs.parquet")
+    customers = spark.read.parquet(f"{sf001}/customer_docs.parquet")
+    root = f"{spark.sparkContext.getCheckpointDir()}/inc-{uuid.uuid4().hex}"
+    curator = history.IncrementalCurator(spark, root)
+    micros = orders.agg(F.percentile_approx(F.unix_micros("_extracted_at"), 0.5)).first()[0]
+    curator.run(orders, customers, upto=micros)
+    first = sorted(map(tuple, curator.run(orders, customers).collect()), key=repr)
+    cutoff = curator.cutoff()
+    second = sorted(map(tuple, curator.run(orders, customers).collect()), key=repr)
+    assert first == second and curator.cutoff() == cutoff
