@@ -2,7 +2,8 @@
 
 The settings favour large inputs: adaptive execution re-plans joins and
 coalesces small shuffle partitions at run time, skewed join partitions are
-split, and all times are computed in UTC so results do not depend on the
+split, streaming state lives in RocksDB (on local disk, not the JVM heap),
+and all times are computed in UTC so results do not depend on the
 cluster's zone.
 """
 
@@ -15,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
