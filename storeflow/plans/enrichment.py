@@ -133,7 +133,7 @@ def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         "_id", "order_id", "zip", F.col("nearest_depot_id").alias("depot_id"), "distance_km")
 
 
-_DISTANCE_SQL = """
+NEAREST_DEPOT_CTE_SQL = """
 WITH d AS (SELECT DISTINCT ON (_id) _id, order_id, total_amount,
                   shipping_address.zip AS zip FROM order_docs),
 z AS (SELECT d.*, a.lat, a.lon FROM d JOIN zip_areas a ON d.zip = a.zip
@@ -148,7 +148,7 @@ n AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY distance_km, depot_
       FROM p)
 """
 
-SHIPPING_DISTANCE_SQL = _DISTANCE_SQL + """
+SHIPPINGNEAREST_DEPOT_CTE_SQL = NEAREST_DEPOT_CTE_SQL + """
 SELECT _id, order_id, zip, depot_id, distance_km FROM n WHERE rn = 1
 """
 
@@ -161,7 +161,7 @@ def distance_by_ticket_band(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.avg("distance_km").alias("avg_distance_km"))
 
 
-DISTANCE_BY_TICKET_BAND_SQL = _DISTANCE_SQL + """
+DISTANCE_BY_TICKET_BAND_SQL = NEAREST_DEPOT_CTE_SQL + """
 , b AS (SELECT CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(12,2)) AS amount, distance_km
         FROM n WHERE rn = 1)
 SELECT CASE WHEN amount < 100 THEN 'baixo' WHEN amount < 500 THEN 'medio'

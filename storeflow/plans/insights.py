@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeflow.functions.urls import url_path
 from storeflow.operators.ordering import with_neighbours
 from storeflow.plans import readers
 from storeflow.plans.core import CUSTOMER_SUMMARY_SQL
-from storeflow.plans.enrichment import _DISTANCE_SQL, shipping_distances
+from storeflow.plans.enrichment import NEAREST_DEPOT_CTE_SQL, shipping_distances
+from storeflow.sources.collections import read_table
 
 
 def customer_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def depot_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("order_value"))
 
 
-DEPOT_DAILY_LOAD_SQL = _DISTANCE_SQL + """
+DEPOT_DAILY_LOAD_SQL = NEAREST_DEPOT_CTE_SQL + """
 , c AS (SELECT DISTINCT ON (_id) _id, created_at FROM order_docs)
 SELECT n.depot_id, CAST(c.created_at AS DATE) AS order_date, COUNT(*) AS orders,
        CAST(SUM(CAST(CAST(n.total_amount AS VARCHAR) AS DECIMAL(12,2))) AS DECIMAL(22,2))
@@ -82,3 +84,51 @@ SELECT from_status, to_status, COUNT(*) AS transitions FROM l
 WHERE prev_id IS NOT NULL AND from_status IS DISTINCT FROM to_status
 GROUP BY 1, 2
 """
+
+
+# Funnel steps: name and the first path segment that marks it (None: an order
+# confirmation, marked by an order id on the page view).
+FUNNEL_STEPS = [("product_view", "produtos"), ("cart", "carrinho"), ("order_confirmed", None)]
+
+
+def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each storefront step, and their share of all sessions.
+
+    Each session is reduced to one row of step flags (an aggregate that
+    combines map-side, so a very long session costs no more than a short
+    one); one more aggregate counts the sessions per step.
+    """
+    hits = read_table(spark, data_dir, "web_hits").select("session_id", "url", "order_id")
+    segment = F.substring_index(url_path("url"), "/", 1)
+    flags = []
+    for name, seg in FUNNEL_STEPS:
+        cond = F.col("order_id").isNotNull() if seg is None else segment == F.lit(seg)
+        flags.append(F.max(cond.cast("int")).alias(name))
+    sessions = hits.groupBy("session_id").agg(*flags)
+    totals = sessions.agg(F.count(F.lit(1)).alias("__all"),
+                          *[F.sum(name).alias(name) for name, _ in FUNNEL_STEPS])
+    stack = ", ".join(f"{i + 1}, '{name}', {name}" for i, (name, _) in enumerate(FUNNEL_STEPS))
+    return totals.selectExpr(
+        f"stack({len(FUNNEL_STEPS)}, {stack}) as (step_order, step, sessions)", "__all").select(
+        F.col("step_order").cast("int"), "step", F.col("sessions").cast("bigint"),
+        (F.col("sessions") / F.col("__all")).alias("share"))
+
+
+SESSION_CONVERSION_FUNNEL_SQL = """
+WITH h AS (SELECT session_id, order_id,
+                  replace(replace(url, 'http://', ''), 'https://', '') AS t FROM web_hits),
+p AS (SELECT session_id, order_id,
+             split_part(CASE WHEN instr(t, '/') > 0
+                             THEN split_part(substr(t, instr(t, '/') + 1), '?', 1)
+                             WHEN instr(t, '?') > 0 THEN '' ELSE t END, '/', 1) AS seg
+      FROM h),
+s AS (SELECT session_id,
+             MAX(CASE WHEN seg = 'produtos' THEN 1 ELSE 0 END) AS product_view,
+             MAX(CASE WHEN seg = 'carrinho' THEN 1 ELSE 0 END) AS cart,
+             MAX(CASE WHEN order_id IS NOT NULL THEN 1 ELSE 0 END) AS order_confirmed
+      FROM p GROUP BY session_id)
+SELECT 1 AS step_order, 'product_view' AS step, SUM(product_view) AS sessions,
+       SUM(product_view) / COUNT(*) AS share FROM s
+UNION ALL SELECT 2, 'cart', SUM(cart), SUM(cart) / COUNT(*) FROM s
+UNION ALL SELECT 3, 'order_confirmed', SUM(order_confirmed), SUM(order_confirmed) / COUNT(*) FROM s
+"""
