@@ -148,7 +148,7 @@ n AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY distance_km, depot_
       FROM p)
 """
 
-SHIPPINGNEAREST_DEPOT_CTE_SQL = NEAREST_DEPOT_CTE_SQL + """
+SHIPPING_DISTANCE_SQL = NEAREST_DEPOT_CTE_SQL + """
 SELECT _id, order_id, zip, depot_id, distance_km FROM n WHERE rn = 1
 """
 
