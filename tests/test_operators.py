@@ -291,3 +291,24 @@ def test_frame_level_rules(spark, tmp_path):
     table = publish_catalog_table(out, "storeflow_test_db", "orders",
                                   location=str(tmp_path / "db"))
     assert table.count() == 2
+
+
+@pytest.mark.parametrize("cell_degrees", [2.0, 45.0])
+def test_grid_nearest_equals_exhaustive_nearest(spark, cell_degrees):
+    import random
+
+    from storeflow.operators.nearest import nearest_site, nearest_site_grid
+    rnd = random.Random(11)
+    # made-up coordinates, including the date line, the poles and a NULL
+    points = [(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(150)]
+    points += [(150, None, 1.0), (151, 89.9, 179.99), (152, -89.9, -179.99)]
+    sites = [(j, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for j in range(40)]
+    sites += [(99, 10.0, 179.9), (98, None, 0.0)]
+    df = spark.createDataFrame(points, "id int, la double, lo double")
+    st = spark.createDataFrame(sites, "sid long, sla double, slo double")
+    exhaustive = rows(nearest_site(df, "la", "lo", st, "sid", "sla", "slo"))
+    grid = rows(nearest_site_grid(df, "la", "lo", st, "sid", "sla", "slo",
+                                  cell_degrees=cell_degrees))
+    assert [r[:4] for r in grid] == [r[:4] for r in exhaustive]
+    for g, e in zip(grid, exhaustive):
+        assert (g[4] is None and e[4] is None) or abs(g[4] - e[4]) < 1e-6
