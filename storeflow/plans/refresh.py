@@ -74,28 +74,39 @@ class _Run:
         tables.publish_table(df, root, name, version=self.run_id)
 
 
-def refresh(spark: SparkSession, sources: dict[str, str], warehouse: str,
+def _check_step(stop_after: str | None) -> None:
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"unknown step {stop_after!r}")
+
+
+def extract(spark: SparkSession, sources: dict[str, str], warehouse: str,
             run_ts=DEFAULT_RUN_TS, stop_after: str | None = None,
-            source_format: str = "parquet") -> DataFrame:
-    """Run (or resume) the refresh for ``run_ts`` and return its report.
+            source_format: str = "parquet") -> None:
+    """Land both collections by full overwrite (the extraction half of a refresh).
 
     ``sources`` maps ``order_docs`` and ``customer_docs`` to their exports.
-    ``stop_after`` names a step after which the run stops with
-    :class:`RefreshStopped`, as an operator would to pause a refresh; the
-    next call with the same ``run_ts`` resumes after that step.
     """
-    if stop_after is not None and stop_after not in STEPS:
-        raise ValueError(f"unknown step {stop_after!r}")
+    _check_step(stop_after)
     run = _Run(spark, warehouse, run_ts, stop_after)
-    landed, curated = f"{warehouse}/landed", f"{warehouse}/curated"
-
     for step, name, schema in (("land_orders", "order_docs", ORDER_DOC),
                                ("land_customers", "customer_docs", CUSTOMER_DOC)):
         if not run.done(step):
             docs = read_collection(spark, sources[name], schema, format=source_format)
-            run.publish(docs, landed, name)
+            run.publish(docs, f"{warehouse}/landed", name)
             run.finish(step)
 
+
+def transform(spark: SparkSession, warehouse: str, run_ts=DEFAULT_RUN_TS,
+              stop_after: str | None = None) -> DataFrame:
+    """Stage, check, curate and check the landed tables (the transformation half).
+
+    Staging views are published, the staging assertions run first, and the
+    curated tables are rebuilt only when none of them errors. Returns the
+    sixteen-row report.
+    """
+    _check_step(stop_after)
+    run = _Run(spark, warehouse, run_ts, stop_after)
+    landed, curated = f"{warehouse}/landed", f"{warehouse}/curated"
     stg_o = stage_orders(tables.read_published(spark, landed, "order_docs"), run_ts)
     stg_c = stage_customers(tables.read_published(spark, landed, "customer_docs"), run_ts)
     tables.publish_view(stg_o, "stg_orders")
@@ -122,14 +133,26 @@ def refresh(spark: SparkSession, sources: dict[str, str], warehouse: str,
             run.finish("curated_checks", report)
         checked = run.step_output("curated_checks")
     else:
-        skipped = [(m, c, col) for m, c, col in _CURATED_ROWS]
         checked = spark.createDataFrame(
-            skipped, "model string, check string, column_name string").select(
+            _CURATED_ROWS, "model string, check string, column_name string").select(
             "model", "check", "column_name", F.lit(None).cast("bigint").alias("failures"),
             F.lit("skipped").alias("status"))
     return _ordered(staged, checked)
 
 
+def refresh(spark: SparkSession, sources: dict[str, str], warehouse: str,
+            run_ts=DEFAULT_RUN_TS, stop_after: str | None = None,
+            source_format: str = "parquet") -> DataFrame:
+    """Run (or resume) the whole refresh for ``run_ts`` and return its report.
+
+    ``stop_after`` names a step after which the run stops with
+    :class:`RefreshStopped`, as an operator would to pause a refresh; the
+    next call with the same ``run_ts`` resumes after that step.
+    """
+    extract(spark, sources, warehouse, run_ts, stop_after, source_format)
+    return transform(spark, warehouse, run_ts, stop_after)
+
+
 _CURATED_ROWS = [
     ("curated_orders", "not_null", "order_id"),
     ("curated_orders", "not_null", "is_completed"),
