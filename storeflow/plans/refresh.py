@@ -74,7 +74,9 @@ class _Run:
         tables.publish_table(df, root, name, version=self.run_id)
 
 
-def _check_step(stop_after: str | None) -> None:
+def _check_step(stop_after: str | None, run_ts=DEFAULT_RUN_TS) -> None:
+    if run_ts is None:
+        raise ValueError("a refresh needs an explicit run_ts, so that a rerun can resume it")
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}")
 
@@ -86,7 +88,7 @@ def extract(spark: SparkSession, sources: dict[str, str], warehouse: str,
 
     ``sources`` maps ``order_docs`` and ``customer_docs`` to their exports.
     """
-    _check_step(stop_after)
+    _check_step(stop_after, run_ts)
     run = _Run(spark, warehouse, run_ts, stop_after)
     for step, name, schema in (("land_orders", "order_docs", ORDER_DOC),
                                ("land_customers", "customer_docs", CUSTOMER_DOC)):
@@ -104,7 +106,7 @@ def transform(spark: SparkSession, warehouse: str, run_ts=DEFAULT_RUN_TS,
     curated tables are rebuilt only when none of them errors. Returns the
     sixteen-row report.
     """
-    _check_step(stop_after)
+    _check_step(stop_after, run_ts)
     run = _Run(spark, warehouse, run_ts, stop_after)
     landed, curated = f"{warehouse}/landed", f"{warehouse}/curated"
     stg_o = stage_orders(tables.read_published(spark, landed, "order_docs"), run_ts)
