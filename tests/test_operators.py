@@ -312,3 +312,45 @@ def test_grid_nearest_equals_exhaustive_nearest(spark, cell_degrees):
     assert [r[:4] for r in grid] == [r[:4] for r in exhaustive]
     for g, e in zip(grid, exhaustive):
         assert (g[4] is None and e[4] is None) or abs(g[4] - e[4]) < 1e-6
+
+
+def test_sequential_values_with_time_steps_and_even_steps(spark):
+    hours = [dt.datetime(2024, 1, 1, h) for h in (0, 1, 2, 4)]
+    df = spark.createDataFrame([(1, t) for t in hours], "g int, t timestamp_ntz")
+    bad = rows(q.sequential_values(df, "t", interval=1, datepart="hour").select("t"))
+    assert bad == [(dt.datetime(2024, 1, 1, 4),)]
+    even = spark.createDataFrame([(1, n) for n in (2, 4, 6, 8)], "col_a int, n int")
+    assert q.sequential_values(even, "n", interval=2, group_by=["col_a"]).count() == 0
+    assert q.sequential_values(even, "n", interval=2, group_by=["col_a"],
+                               spread_groups=True).count() == 0
+
+
+def test_recency_on_dates_and_proportion_bounds(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 0),)], "t timestamp_ntz")
+    late = F.lit("2024-01-02 22:00:00").cast("timestamp_ntz")
+    assert q.recency(df, "t", "day", 1, late).count() == 0
+    assert q.recency(df, "t", "day", 1, F.lit("2024-01-03 00:00:00").cast("timestamp_ntz"),
+                     ignore_time_component=True).count() == 1
+    half = spark.createDataFrame([(1,), (None,)], "v int")
+    assert q.not_null_proportion(half, "v", 0.5, 0.5).count() == 0
+    assert q.not_null_proportion(half, "v", 0.6).count() == 1
+    assert q.not_null_proportion(half, "v", 0.1, 0.4).count() == 1
+
+
+def test_equality_options(spark):
+    a = spark.createDataFrame([(1, "x", 9), (1, "x", 9)], "id int, s string, extra int")
+    b = spark.createDataFrame([(1, "x", 8)], "id int, s string, extra int")
+    assert q.equality(a, b, compare_columns=["id", "s"]).count() == 0
+    assert q.equality(a, b, exclude_columns=["EXTRA"]).count() == 0
+    assert q.equality(a, b).count() == 2
+    with pytest.raises(ValueError):
+        q.equality(a, b, compare_columns=["id"], exclude_columns=["s"])
+    with pytest.raises(ValueError):
+        q.equality(a, b.drop("extra"))
+
+
+def test_cardinality_counts_null_values(spark):
+    a = spark.createDataFrame([(None,), (None,), ("k",)], "c string")
+    b = spark.createDataFrame([(None,), ("k",)], "c string")
+    assert rows(q.cardinality_equality(a, "c", b, "c")) == [("a_minus_b", None, 2),
+                                                           ("b_minus_a", None, 1)]
