@@ -13,13 +13,18 @@ def register_tables(spark: SparkSession, database: str, tables: dict[str, str],
                     location: str | None = None, format: str = "parquet") -> None:
     """Register each ``name -> path`` as an external table of ``database``.
 
-    No data is copied: the tables point at the given folders or files.
+    No data is copied: the tables point at the given folders or files. A
+    table already registered under the name is re-pointed (dropping an
+    external table removes only its catalog entry, never its files).
     """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
     for name, path in tables.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING {format} "
-                  f"LOCATION '{path}'")
+        existing = [t for t in spark.catalog.listTables(database) if t.name == name.lower()]
+        if existing and existing[0].tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{name} is a managed table; not replacing it")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING {format} LOCATION '{path}'")
 
 
 def _like(pattern: str, value: str) -> bool:

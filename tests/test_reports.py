@@ -25,3 +25,10 @@ def test_union_order_shards(spark, sf001):
     arch = spark.read.parquet(f"{sf001}/archived_orders.parquet").count()
     assert counts == {"landed_orders.archived_orders": arch, "landed_orders.order_docs": docs}
     assert "exported_at" in out.columns and "shipping_address" in out.columns
+
+
+def test_union_order_shards_follows_the_given_folder(spark, sf001, sf0001):
+    small = reports.union_order_shards(spark, sf0001).count()
+    large = reports.union_order_shards(spark, sf001).count()
+    again = reports.union_order_shards(spark, sf0001).count()
+    assert small == again and large > small
