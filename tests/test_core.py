@@ -23,7 +23,10 @@ def test_matches_sql(spark, sf001, name, job, sql):
 
 
 def test_preview_order(spark, sf001):
+    import duckdb
     rows = core.staging_preview(spark, sf001).collect()
     assert len(rows) == 10
-    ids = [r.order_id for r in rows]
-    assert ids == sorted(ids, key=lambda s: s.encode())
+    all_ids = [r[0] for r in duckdb.connect().execute(
+        f"SELECT order_id FROM '{sf001}/order_docs.parquet'").fetchall()]
+    expected = sorted(all_ids, key=lambda s: (s is None, s.encode() if s else b""))[:10]
+    assert [r.order_id for r in rows] == expected
