@@ -354,3 +354,11 @@ def test_cardinality_counts_null_values(spark):
     b = spark.createDataFrame([(None,), ("k",)], "c string")
     assert rows(q.cardinality_equality(a, "c", b, "c")) == [("a_minus_b", None, 2),
                                                            ("b_minus_a", None, 1)]
+
+
+def test_hot_keys_finds_heavy_hitters(spark):
+    from storeflow.operators.joins import hot_keys
+    df = spark.createDataFrame([("HOT" if i % 3 == 0 else f"k{i}",) for i in range(3000)]
+                               + [(None,)] * 50, "k string")
+    assert hot_keys(df, "k", 0.1) == ["HOT"]
+    assert hot_keys(df.filter(F.lit(False)), "k", 0.1) == []
