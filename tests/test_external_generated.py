@@ -72,3 +72,17 @@ def test_synthetic_orders_need_customers(spark, sf0001):
     empty = spark.read.parquet(f"{sf0001}/customer_docs.parquet").filter(F.lit(False))
     with pytest.raises(ValueError):
         synthetic_orders(spark, empty, 10)
+
+
+def test_jdbc_parallel_reads(spark):
+    from storeflow.sources.external import read_jdbc, write_jdbc
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
+    df = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    write_jdbc(df, url, "nums")
+    ranged = read_jdbc(spark, url, "nums", partition_column="k", lower_bound=0,
+                       upper_bound=1000, num_partitions=4)
+    assert ranged.rdd.getNumPartitions() == 4 and ranged.count() == 1000
+    split = read_jdbc(spark, url, "nums", predicates=[f'MOD("k", 3) = {i}' for i in range(3)],
+                      schema=df.schema)
+    assert split.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, df.collect()))
