@@ -153,14 +153,17 @@ def not_null_proportion(df: DataFrame, column: str, at_least: float, at_most: fl
     return out.filter((F.col(share_name) < at_least) | (F.col(share_name) > at_most))
 
 
-def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of: Column,
-            group_by: Sequence[str] = (), ignore_time_component: bool = False,
-            where=None) -> DataFrame:
+def recency(df: DataFrame, field: str, datepart: str, interval: int,
+            as_of: Column | None = None, group_by: Sequence[str] = (),
+            ignore_time_component: bool = False, where=None) -> DataFrame:
     """Groups whose latest ``field`` is strictly before ``as_of`` minus the interval.
 
     Returns ``most_recent`` and ``threshold``. Groups with only NULL times pass.
-    ``as_of`` is a column (for example a zone-free timestamp literal).
+    ``as_of`` is a column (for example a zone-free timestamp literal); by
+    default it is the local wall-clock time at query start.
     """
+    if as_of is None:
+        as_of = F.localtimestamp()
     threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), as_of)
     latest = F.max(_q(field))
     if ignore_time_component:

@@ -362,3 +362,10 @@ def test_hot_keys_finds_heavy_hitters(spark):
                                + [(None,)] * 50, "k string")
     assert hot_keys(df, "k", 0.1) == ["HOT"]
     assert hot_keys(df.filter(F.lit(False)), "k", 0.1) == []
+
+
+def test_recency_defaults_to_now(spark):
+    recent = spark.createDataFrame([(dt.datetime(2000, 1, 1),)], "t timestamp_ntz")
+    assert q.recency(recent, "t", "day", 1).count() == 1
+    fresh = recent.select(F.localtimestamp().alias("t"))
+    assert q.recency(fresh, "t", "day", 1).count() == 0
