@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.plans import readers
-from storeflow.plans.params import DEFAULT_RUN_TS
 from storeflow.plans.suites import curated_report, staging_report
 from storeflow.sources.collections import read_collection, table_path
 from storeflow.sources.schemas import CUSTOMER_DOC, ORDER_DOC
