@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a data folder")
     run.add_argument("job")
     run.add_argument("data_dir")
-    run.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--out", help="write the result as Parquet to this new folder "
+                                   "instead of showing it")
     ref = sub.add_parser("refresh", help="run the daily refresh")
     ref.add_argument("data_dir", help="folder holding order_docs and customer_docs exports")
     ref.add_argument("warehouse", help="shared folder for landed and curated tables")
@@ -79,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         df = registry[args.job](spark, args.data_dir)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(20, truncate=False)
         return 0

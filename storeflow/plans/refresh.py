@@ -60,7 +60,7 @@ class _Run:
 
     def finish(self, step: str, report: DataFrame | None = None) -> None:
         marker = report if report is not None else self.spark.range(0)
-        tables.publish_table(marker, self.state, f"step_{step}", version=self.run_id)
+        tables.publish_table(marker, self.state, f"step_{step}", version_prefix=self.run_id)
         if self.stop_after == step:
             raise RefreshStopped(f"stopped after {step}")
 
@@ -71,7 +71,7 @@ class _Run:
         """Commit ``df`` as this run's version of ``name`` unless already committed."""
         if tables.has_version(self.spark, root, name, self.run_id):
             return
-        tables.publish_table(df, root, name, version=self.run_id)
+        tables.publish_table(df, root, name, version_prefix=self.run_id)
 
 
 def _check_step(stop_after: str | None, run_ts=DEFAULT_RUN_TS) -> None:

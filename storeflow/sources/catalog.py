@@ -7,6 +7,7 @@ import fnmatch
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators.reshape import union_relations
+from storeflow.sources.tables import publish_table
 
 
 def register_tables(spark: SparkSession, database: str, tables: dict[str, str],
@@ -62,14 +63,16 @@ def union_matching(spark: SparkSession, schema_pattern: str, table_pattern: str,
     return union_relations([(n, spark.table(n)) for n in names], **union_options)
 
 
-def publish_catalog_table(df: DataFrame, database: str, name: str,
-                          location: str | None = None) -> DataFrame:
-    """Rebuild ``database.name`` from ``df`` in the session catalog and return it.
+def publish_catalog_table(df: DataFrame, database: str, name: str, root: str) -> DataFrame:
+    """Rebuild ``database.name`` from ``df`` and return it.
 
-    The namespace is created when missing (at ``location`` if given).
+    The rows are published as a new version under ``root`` (see
+    :func:`storeflow.sources.tables.publish_table`) and the catalog table is
+    re-pointed at that version, so earlier files are never overwritten and
+    readers switch to the new rows at once.
     """
     spark = df.sparkSession
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
-    df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+    version = publish_table(df, root, name)
+    register_tables(spark, database, {name: f"{root}/{name}/v-{version}"},
+                    location=f"{root}/_catalog/{database}.db")
     return spark.table(f"`{database}`.`{name}`")

@@ -59,13 +59,21 @@ def exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(_list_names(spark, f"{root}/{name}/{COMMITS}"))
 
 
-def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool:
-    """Whether ``version`` of ``name`` has been committed."""
-    return version in _list_names(spark, f"{root}/{name}/{COMMITS}")
+def find_version(spark: SparkSession, root: str, name: str, prefix: str) -> str | None:
+    """The committed version of ``name`` named ``prefix`` or starting ``prefix-``."""
+    found = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}")
+             if n == prefix or n.startswith(prefix + "-")]
+    return max(found) if found else None
+
+
+def has_version(spark: SparkSession, root: str, name: str, prefix: str) -> bool:
+    """Whether a version of ``name`` with this name or prefix has been committed."""
+    return find_version(spark, root, name, prefix) is not None
 
 
 def version_before(spark: SparkSession, root: str, name: str, version: str) -> str | None:
-    """The greatest committed version of ``name`` older than ``version``."""
+    """The greatest committed version of ``name`` ordered before ``version``
+    (a version name or prefix)."""
     older = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}")
              if not n.startswith(".") and n < version]
     return max(older) if older else None
@@ -76,17 +84,21 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return max(names) if names else None
 
 
-def publish_table(df: DataFrame, root: str, name: str, version: str | None = None,
+def publish_table(df: DataFrame, root: str, name: str, version_prefix: str | None = None,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
 
     Returns the committed version. The write is a full replacement: readers
-    switch from the old version to the new one only at the commit.
+    switch from the old version to the new one only at the commit. Every
+    version goes to a new folder (named by ``version_prefix``, the time and a
+    random suffix), so no existing file is ever overwritten; a version left
+    uncommitted by a stopped job is simply never read.
     """
     spark = df.sparkSession
-    version = version or f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{version_prefix}-{stamp}" if version_prefix else stamp
     data = f"{root}/{name}/v-{version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data)

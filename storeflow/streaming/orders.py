@@ -16,6 +16,7 @@ Exactly-once output comes from two mechanisms:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,10 @@ def _batch_version(batch_id: int) -> str:
 
 
 def upsert_newest_orders(batch: DataFrame, root: str, name: str, version: str) -> None:
-    """Merge a batch of order versions into table ``name``, newest per order id."""
+    """Merge a batch of order versions into table ``name``, newest per order id.
+
+    ``version`` names the batch; a batch already committed is skipped.
+    """
     spark = batch.sparkSession
     if tables.has_version(spark, root, name, version):
         return
@@ -101,7 +105,7 @@ def upsert_newest_orders(batch: DataFrame, root: str, name: str, version: str) -
     rows = batch if previous is None else tables.read_published(
         spark, root, name, previous).unionByName(batch)
     tables.publish_table(deduplicate(rows, ["order_id"], order_order()), root, name,
-                         version=version)
+                         version_prefix=version)
 
 
 def latest_orders_stream(stream: DataFrame, root: str, checkpoint: str,
@@ -136,8 +140,8 @@ def daily_keys_stream(stream: DataFrame, root: str, checkpoint: str,
              .select(F.to_date("created_at").alias("order_date"), "_id", "order_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (batch.distinct().write.mode("overwrite")
-         .parquet(f"{root}/daily_keys/batch={batch_id}"))
+        folder = f"{root}/daily_keys/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.distinct().write.mode("errorifexists").parquet(folder)
     return _run(keyed.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
@@ -188,7 +192,8 @@ def upsert_customer_metrics(batch: DataFrame, root: str, version: str) -> None:
         return
     prev_orders = tables.version_before(spark, root, "current_orders", version)
     upsert_newest_orders(batch, root, "current_orders", version)
-    current = tables.read_published(spark, root, "current_orders", version)
+    current = tables.read_published(
+        spark, root, "current_orders", tables.find_version(spark, root, "current_orders", version))
     touched = batch.select(F.col("order_id").alias("__k")).distinct()
     customers = batch.select(F.col("customer_id").alias("__c"))
     if prev_orders is not None:
@@ -208,7 +213,7 @@ def upsert_customer_metrics(batch: DataFrame, root: str, version: str) -> None:
                           "left_anti")
         merged = kept.unionByName(fresh)
     tables.publish_table(merged.select(*METRIC_COLUMNS), root, "customer_metrics",
-                         version=version)
+                         version_prefix=version)
 
 
 def customer_metrics_stream(stream: DataFrame, root: str, checkpoint: str,

@@ -288,9 +288,10 @@ def test_frame_level_rules(spark, tmp_path):
             second.processing_hours) == ("premium", None, None, None)
     with pytest.raises(TypeError):
         enrich.with_safe_difference(df, "d", "total_amount")
-    table = publish_catalog_table(out, "storeflow_test_db", "orders",
-                                  location=str(tmp_path / "db"))
+    table = publish_catalog_table(out, "storeflow_test_db", "orders", str(tmp_path / "db"))
     assert table.count() == 2
+    again = publish_catalog_table(out.limit(1), "storeflow_test_db", "orders", str(tmp_path / "db"))
+    assert again.count() == 1
 
 
 @pytest.mark.parametrize("cell_degrees", [2.0, 45.0])

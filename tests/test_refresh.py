@@ -69,7 +69,10 @@ def test_rerun_same_run_changes_nothing(spark, clean_sources, tmp_path):
 
 def test_partial_write_is_invisible(spark, tmp_path):
     root = str(tmp_path / "t")
-    tables.publish_table(spark.range(5), root, "x", version="0001")
+    committed = tables.publish_table(spark.range(5), root, "x")
     # an uncommitted folder of a later version, as left by a crashed writer
-    spark.range(100).write.parquet(f"{root}/x/v-0002")
+    spark.range(100).write.parquet(f"{root}/x/v-{committed}-later")
     assert tables.read_published(spark, root, "x").count() == 5
+    second = tables.publish_table(spark.range(7), root, "x")
+    assert second > committed and tables.read_published(spark, root, "x").count() == 7
+    assert tables.read_published(spark, root, "x", committed).count() == 5
