@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeflow.functions.business import hours_between
 from storeflow.functions.urls import url_path
 from storeflow.operators.ordering import with_neighbours
 from storeflow.plans import readers
+from storeflow.plans.checks import NEWEST_ORDER_VERSIONS_SQL
 from storeflow.plans.core import CUSTOMER_SUMMARY_SQL
 from storeflow.plans.enrichment import NEAREST_DEPOT_CTE_SQL, shipping_distances
 from storeflow.sources.collections import read_table
@@ -132,3 +134,39 @@ SELECT 1 AS step_order, 'product_view' AS step, SUM(product_view) AS sessions,
 UNION ALL SELECT 2, 'cart', SUM(cart), SUM(cart) / COUNT(*) FROM s
 UNION ALL SELECT 3, 'order_confirmed', SUM(order_confirmed), SUM(order_confirmed) / COUNT(*) FROM s
 """
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer with at least two completed orders (newest versions): the
+    number of completed orders and the mean and longest gap in days between
+    consecutive ones, by creation time then order id.
+
+    The previous order of each customer is found with :func:`with_neighbours`,
+    so the bulk account's orders spread over many tasks.
+    """
+    latest = readers.newest_order_versions(readers.order_docs(spark, data_dir))
+    completed = latest.filter((F.col("status") == "completed") & F.col("customer_id").isNotNull()
+                              & F.col("created_at").isNotNull()).select(
+        "customer_id", "order_id", "created_at")
+    linked = with_neighbours(completed, ["customer_id"],
+                             [F.col("created_at").asc(), F.col("order_id").asc_nulls_first()],
+                             previous={"__prev_created": "created_at"})
+    gap_days = hours_between("__prev_created", "created_at") / F.lit(24.0)
+    return linked.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.avg(gap_days).alias("avg_days_between"),
+        F.max(gap_days).alias("max_days_between")).filter(F.col("completed_orders") >= 2)
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH l AS (""" + NEWEST_ORDER_VERSIONS_SQL + """),
+c AS (SELECT customer_id, order_id, created_at FROM l
+      WHERE status = 'completed' AND customer_id IS NOT NULL AND created_at IS NOT NULL),
+g AS (SELECT customer_id,
+             CAST(epoch_us(created_at) - epoch_us(lag(created_at) OVER w) AS DOUBLE)
+                 / CAST(3600000000 AS DOUBLE) / 24.0 AS gap
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, order_id NULLS FIRST))
+SELECT customer_id, COUNT(*) AS completed_orders, AVG(gap) AS avg_days_between,
+       MAX(gap) AS max_days_between
+FROM g GROUP BY customer_id HAVING COUNT(*) >= 2
+"""
