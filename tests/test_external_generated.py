@@ -86,3 +86,19 @@ def test_jdbc_parallel_reads(spark):
                       schema=df.schema)
     assert split.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_jdbc_instants_survive_any_session_zone(spark):
+    from storeflow.sources.external import read_jdbc, write_jdbc
+    url = f"jdbc:derby:memory:z{uuid.uuid4().hex[:8]};create=true"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.sql("SELECT timestamp'2024-03-10 05:30:00.25+00:00' AS at, "
+                       "timestamp_ntz'2024-03-10 05:30:00' AS local_at")
+        write_jdbc(df, url, "stamps")
+        back = read_jdbc(spark, url, "stamps", schema=df.schema)
+        assert back.select(F.unix_micros("at")).first()[0] == 1710048600250000
+        assert back.first().local_at == dt.datetime(2024, 3, 10, 5, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
