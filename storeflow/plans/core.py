@@ -12,9 +12,9 @@ tables (as DuckDB runs it); the test suite compares the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeflow.plans import readers
+from storeflow.plans.marts import preview_orders, report_customers, report_orders
 from storeflow.plans.suites import curated_report, staging_report
 from storeflow.sources.collections import read_collection, table_path
 from storeflow.sources.schemas import CUSTOMER_DOC, ORDER_DOC
@@ -243,19 +243,14 @@ def curated_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` staged orders in order id order (NULL ids last)."""
-    return (readers.staged_orders(spark, data_dir)
-            .select("order_id", "customer_name", "order_status", "total_amount")
-            .orderBy(F.col("order_id").asc_nulls_last())
-            .limit(n))
+    return preview_orders(readers.staged_orders(spark, data_dir), n)
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated order with customer name, value band and VIP flag."""
-    return readers.curated(spark, data_dir).select(
-        "order_id", "customer_name", "ticket_categoria", "is_vip_order")
+    return report_orders(readers.curated(spark, data_dir))
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer summary row with name, orders, lifetime value and segment."""
-    return readers.summary(spark, data_dir).select(
-        "customer_name", "total_orders", "lifetime_value", "rfm_segment")
+    return report_customers(readers.summary(spark, data_dir))

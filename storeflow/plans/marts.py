@@ -142,3 +142,20 @@ def customer_summary(orders: DataFrame, customers: DataFrame, run_ts=None) -> Da
         value_segment(lifetime).alias("rfm_segment"),
         run_ts_column(run_ts).alias("_transformed_at"),
     )
+
+
+def preview_orders(staged: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` staged orders in order id order (NULL ids last), with
+    customer name, status and amount; planned as a bounded top-n."""
+    return (staged.select("order_id", "customer_name", "order_status", "total_amount")
+            .orderBy(F.col("order_id").asc_nulls_last()).limit(n))
+
+
+def report_orders(curated: DataFrame) -> DataFrame:
+    """Every curated order with customer name, value band and VIP flag."""
+    return curated.select("order_id", "customer_name", "ticket_categoria", "is_vip_order")
+
+
+def report_customers(summary: DataFrame) -> DataFrame:
+    """Every customer summary row with name, orders, lifetime value and segment."""
+    return summary.select("customer_name", "total_orders", "lifetime_value", "rfm_segment")
