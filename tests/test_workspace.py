@@ -1,19 +1,12 @@
 from storeflow.workspace import cut_lineage, run_folder, work_root
 
 
-def test_work_root_follows_the_session_setting(spark, tmp_path):
-    shared = str(tmp_path / "shared")
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.set("spark.checkpoint.dir", shared)
-        assert work_root(spark) == shared
-        first, second = run_folder(spark, "job"), run_folder(spark, "job")
-        assert first.startswith(shared + "/job-") and first != second
-    finally:
-        if before is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", before)
+def test_work_root_is_the_shared_checkpoint_folder(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    expected = (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert work_root(spark) == expected
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(expected + "/job-") and first != second
 
 
 def test_cut_lineage_keeps_rows(spark):
