@@ -111,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id
         F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))).alias("query_block"))
     right = asked.select(
         "id", "vector", F.size("vector").alias("length"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).cast("long").alias("block"),
+        F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")).alias("block"),
         F.pmod(F.xxhash64("id"), F.lit(n_query_blocks)).cast("int").alias("query_block"))
 
     def search(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
