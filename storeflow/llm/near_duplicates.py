@@ -107,12 +107,16 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _stars(entries: DataFrame, order: Column) -> DataFrame:
-    """Pair every member of a group (``key``, ``id``) with the first member in ``order``."""
+    """Pair the members of each group with the first member in ``order``.
+
+    Members (``key``, ``id``, ``component``) of the hub's own component are left out.
+    """
     hubs = cut_lineage(
         entries.groupBy("key")
-        .agg(F.min_by("id", order).alias("hub"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high").select("key", "hub"))
-    pairs = entries.join(hubs, "key").where("id <> hub")
+        .agg(F.min_by("id", order).alias("hub"), F.min_by("component", order).alias("hub_component"),
+             F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("key", "hub", "hub_component"))
+    pairs = entries.join(hubs, "key").where("component <> hub_component")
     return cut_lineage(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
 
@@ -126,11 +130,21 @@ def _variants(compared: DataFrame, parts: DataFrame) -> DataFrame:
         .select("a", F.col("b").alias("id"), F.coalesce("component", "b").alias("component"),
                 F.explode(F.array_append("added", length)).alias("part"))
         .select(F.xxhash64("a", "part").alias("key"), "id", "component"))
-    entries = cut_lineage(entries)
-    mixed = cut_lineage(
-        entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high").select("key"))
-    return entries.join(mixed, "key").select("key", "id")
+    return cut_lineage(entries)
+
+
+def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after adding links; only links between components matter."""
+    def part_of(end: str) -> DataFrame:
+        return parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
+
+    bridges = links.join(part_of("a"), "a", "left").join(part_of("b"), "b", "left").select(
+        F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).distinct()
+    joined = components(bridges).withColumnRenamed("component", "new")
+    # A component that was a single document so far has no row in ``parts`` yet.
+    return parts.withColumnRenamed("component", "old").join(
+        joined, F.col("old") == joined["node"], "full").select(
+        F.coalesce(parts["node"], joined["node"]).alias("node"), F.coalesce("new", "old").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,16 +166,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches.where("set_key is not null and id is not null")
         .groupBy("set_key").agg(F.min("id").alias("first_id")))
     first = sketches.join(sets, "set_key").where("id = first_id").dropDuplicates(["id", "set_key"])
-    pairs = _stars(cut_lineage(first.select("id", F.explode("bands").alias("key"))), F.col("id"))
+    keys = first.select("id", F.col("id").alias("component"), F.explode("bands").alias("key"))
+    pairs = _stars(cut_lineage(keys), F.col("id"))
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = cut_lineage(docs.join(needed, "id").dropDuplicates(["id"]))
 
     compared = _compare(pairs, texts)
-    links = compared.where("alike").select("a", "b")
-    parts = components(links)
+    parts = components(compared.where("alike").select("a", "b"))
     variants = _stars(_variants(compared, parts), F.xxhash64("key", "id"))
     more = _compare(variants.join(pairs, ["a", "b"], "left_anti"), texts)
-    parts = components(links.union(more.where("alike").select("a", "b")))
+    parts = _merge(parts, more.where("alike").select("a", "b"))
 
     members = sketches.select("id", "n_shingles", "set_key")
     groups = sets.join(parts, sets["first_id"] == parts["node"], "left").select(
