@@ -41,11 +41,10 @@ class Linear:
     """Logistic regression on present features, each scaled by how one-sided it is."""
 
     def __init__(self, rows: list[np.ndarray], extra: np.ndarray, wanted: np.ndarray):
-        sizes = np.array([len(r) for r in rows])
-        flat = np.concatenate([*rows, np.zeros(0, np.int32)])
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        yes = np.bincount(flat, wanted[owner], 1 << FEATURE_BITS)
-        every = np.bincount(flat, minlength=1 << FEATURE_BITS)
+        yes, every = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
+        for row, label in zip(rows, wanted, strict=True):
+            every[row] += 1
+            yes[row] += label
         n_yes = wanted.sum()
         scale = np.log((yes + 0.5) / (n_yes + 1)) - np.log((every - yes + 0.5) / (len(rows) - n_yes + 1))
         # A feature whose rate hardly differs between the classes only adds noise.
@@ -54,8 +53,9 @@ class Linear:
         used = np.flatnonzero(scale)
         column = np.full(1 << FEATURE_BITS, -1)
         column[used] = np.arange(len(used))
-        keep = column[flat] >= 0
-        flat, owner = column[flat[keep]], owner[keep]
+        kept = [column[row][scale[row] != 0] for row in rows]
+        flat = np.concatenate([*kept, np.zeros(0, int)])
+        owner = np.repeat(np.arange(len(rows)), [len(row) for row in kept])
         value = scale[used]
         weight, more, bias = np.zeros(len(used)), np.zeros(extra.shape[1]), 0.0
         slopes = np.full(len(used) + len(more) + 1, 1e-8)
