@@ -8,6 +8,7 @@ model learns how far it can trust the earlier ones on new texts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,7 +103,10 @@ class Chain:
 
 def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES,
         sample_rows: int = SAMPLE_ROWS) -> Chain:
-    """Fit the chain on a bounded sample of labelled documents (``doc_id``, ``text``)."""
+    """Fit the chain on a bounded sample of labelled documents (``doc_id``, ``text``).
+
+    One task fits it, since the sample is small; the driver only gets the weights.
+    """
     chosen = (labels.where("doc_id is not null").dropDuplicates(["doc_id"])
               .select("doc_id", *[F.coalesce(F.expr(rule), F.lit(False)).cast("double").alias(name)
                                   for name, rule in categories.items()])
@@ -112,11 +116,20 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGOR
         for batch in batches:
             yield batch.drop(columns="text").assign(row=[features(text) for text in batch["text"]])
 
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
+            return
+        rows = pd.concat(held).sort_values("doc_id")
+        chain = Chain(list(rows["row"]), rows[list(categories)].to_numpy(float))
+        yield pd.DataFrame({"chain": [pickle.dumps(chain)]})
+
     kinds = "".join(f", `{name}` double" for name in categories)
     # The sample is bounded, so it can be sent to where the texts are.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-            .mapInPandas(run, f"doc_id long{kinds}, row array<int>").toPandas().sort_values("doc_id"))
-    return Chain([np.asarray(r, np.int32) for r in rows["row"]], rows[list(categories)].to_numpy(float))
+            .mapInPandas(run, f"doc_id long{kinds}, row array<int>"))
+    found = rows.repartition(1).mapInPandas(train, "chain binary").first()
+    return pickle.loads(found.chain) if found else Chain([], np.zeros((0, len(categories))))
 
 
 def classify(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES,
