@@ -15,13 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeflow.workspace import cut_lineage
+
 WINDOW_LINES = 3
-LINE_ENDS = r"(?<=\n|[.!?] )"
+LINE_ENDS = ["\n", ". ", "! ", "? "]
+LINE_ENDS_PATTERN = r"(?<=\n|[.!?] )"
+MARK = "\x01"
 
 
 def _lines(text: str) -> Column:
     """Lines with what ends them, so that joining them gives the text back."""
-    return F.split(text, LINE_ENDS)
+    marked = F.col(text)
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    # Plain replacement is much faster than a pattern, but needs a free character.
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_ENDS_PATTERN)).otherwise(F.split(marked, MARK))
 
 
 def _windows(lines: str) -> Column:
@@ -50,11 +58,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         docs.select(*row, _lines(text_col).alias("lines"))
         .select("row_id", "row_text", F.explode(_windows("lines")).alias("w"))
         .select("row_id", "row_text", F.col("w.first").alias("from"), F.col("w.last").alias("to"), "w.key"))
+    repeated = places.groupBy("key").count().where("count > 1").select("key")
+    hits = cut_lineage(places.join(repeated, "key"))
     place = F.struct("row_id", "row_text", "from")
-    repeated = (places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"))
-                .where("first <> end").select("key", "first"))
+    first = hits.groupBy("key").agg(F.min(place).alias("first"))
     covered = (
-        places.join(repeated, "key").where(place != F.col("first"))
+        hits.join(cut_lineage(first), "key").where(place != F.col("first"))
         .groupBy("row_id", "row_text")
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("covered")))
 
