@@ -191,18 +191,21 @@ def _side_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str],
                  F.count_if(F.col(tag) == 2).alias(name_b)))
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                   name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
-    """Counts of both tables (per group) with ``failures = |a - b|``.
-
-    All groups are returned; the check fails where ``failures`` is not 0.
-    """
+def row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+               name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+    """Counts of both tables (per group) with ``failures = |a - b|``, equal or not."""
     counts = _side_counts(a, b, group_by, name_a, name_b)
     return counts.withColumn("failures", F.abs(F.col(name_a) - F.col(name_b)))
 
 
-def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                    name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+                   name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+    """The rows of :func:`row_counts` whose counts differ."""
+    return row_counts(a, b, group_by, name_a, name_b).where("failures <> 0")
+
+
+def row_excess(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+               name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
     """Counts with ``failures``: 0 when a < b, 1 when equal, else a - b."""
     counts = _side_counts(a, b, group_by, name_a, name_b)
     ca, cb = F.col(name_a), F.col(name_b)
@@ -210,6 +213,12 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
     return counts.withColumn("failures", failures.cast("bigint"))
 
 
+def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+                    name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+    """The rows of :func:`row_excess` where ``a`` has not fewer rows than ``b``."""
+    return row_excess(a, b, group_by, name_a, name_b).where("failures <> 0")
+
+
 def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
     """(value, num_rows) pairs of the two frequency tables found on one side only."""
     fa = a.groupBy(_q(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))

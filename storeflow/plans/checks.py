@@ -22,7 +22,7 @@ from storeflow.plans.core import (
 )
 from storeflow.plans.params import DEFAULT_AS_OF, local_time_column
 from storeflow.plans.staging import stage_orders
-from storeflow.sources.collections import read_table
+from storeflow.sources.collections import read_table, table_path
 from storeflow.sources.tables import publish_table, read_published
 from storeflow.workspace import run_folder
 
@@ -173,9 +173,9 @@ WHERE customer_id IS NOT NULL AND customer_id NOT IN
 
 def curated_rowcount_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of curated orders against staged orders, and their difference."""
-    return q.equal_rowcount(readers.curated(spark, data_dir),
-                            readers.staged_orders(spark, data_dir),
-                            name_a="rows_curated", name_b="rows_staged")
+    return q.row_counts(readers.curated(spark, data_dir),
+                        readers.staged_orders(spark, data_dir),
+                        name_a="rows_curated", name_b="rows_staged")
 
 
 CURATED_ROWCOUNT_MATCH_SQL = _OC + """
@@ -187,8 +187,8 @@ FROM (SELECT COUNT(*) AS n FROM co) a, (SELECT COUNT(*) AS n FROM o) b
 
 def fewer_customers_than_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed customer rows must be strictly fewer than landed order rows."""
-    return q.fewer_rows_than(read_table(spark, data_dir, "customer_docs"),
-                             read_table(spark, data_dir, "order_docs"))
+    return q.row_excess(read_table(spark, data_dir, "customer_docs"),
+                        read_table(spark, data_dir, "order_docs"))
 
 
 FEWER_CUSTOMERS_THAN_ORDERS_SQL = """
@@ -306,7 +306,9 @@ WHERE NOT lower_ok OR NOT next_ok
 
 def landed_columns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected order-document columns that are missing, and unexpected ones."""
-    return q.columns_match(readers.order_docs(spark, data_dir), ORDER_DOC_COLUMNS)
+    # The files' own schema: the declared one would always match itself.
+    landed = spark.read.parquet(table_path(data_dir, "order_docs"))
+    return q.columns_match(landed, ORDER_DOC_COLUMNS)
 
 
 LANDED_COLUMNS_MATCH_SQL = """

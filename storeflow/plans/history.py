@@ -202,8 +202,8 @@ class IncrementalCurator:
     """Maintain ``curated_orders`` from newest versions, one landing window at a time.
 
     State under ``root``: the newest order and customer versions, the curated
-    table and the cutoff (latest landing time merged so far). Each run reads
-    only documents landed after the cutoff (a filter Spark pushes into the
+    table and each collection's cutoff (latest landing time merged so far). Each
+    run reads only documents landed after the cutoff (a filter Spark pushes into the
     scan), merges them into the newest-version tables, recomputes curated
     rows only for orders that changed or whose customer changed, and commits
     the new tables and cutoff.
@@ -217,24 +217,28 @@ class IncrementalCurator:
             return tables.read_published(self.spark, self.root, name)
         return None
 
-    def cutoff(self):
+    def cutoffs(self) -> dict[str, int]:
+        """Latest landing time merged so far of each collection."""
         state = self._read("cutoff")
-        return None if state is None else state.first()["cutoff"]
+        return {} if state is None else {r["collection"]: r["cutoff"] for r in state.collect()}
 
     def run(self, orders: DataFrame, customers: DataFrame, upto: int | None = None) -> DataFrame:
-        """Merge documents landed after the stored cutoff (and up to ``upto``).
+        """Merge documents landed after their collection's cutoff (and up to ``upto``).
 
         Cutoffs are landing times in microseconds since the epoch.
         """
-        c = self.cutoff()
-        landed = F.unix_micros(F.col("_extracted_at"))
-        new_o, new_c = orders, customers
-        if c is not None:
-            new_o = new_o.filter(landed > F.lit(c))
-            new_c = new_c.filter(landed > F.lit(c))
-        if upto is not None:
-            new_o = new_o.filter(landed <= F.lit(upto))
-            new_c = new_c.filter(landed <= F.lit(upto))
+        before = self.cutoffs()
+
+        def landed_since(docs: DataFrame, collection: str) -> DataFrame:
+            # Compared as it is stored, the column's filter reaches the scan.
+            landed = F.col("_extracted_at")
+            if before.get(collection) is not None:
+                docs = docs.filter(landed > F.timestamp_micros(F.lit(before[collection])))
+            if upto is not None:
+                docs = docs.filter(landed <= F.timestamp_micros(F.lit(upto)))
+            return docs
+
+        new_o, new_c = landed_since(orders, "orders"), landed_since(customers, "customers")
         old_o, old_c, old_cur = (self._read("latest_orders"), self._read("latest_customers"),
                                  self._read("curated_orders"))
         lo = merge_newest(old_o, new_o, "order_id", order_order())
@@ -259,11 +263,13 @@ class IncrementalCurator:
             kept = old_cur.join(keys, old_cur["order_id"].eqNullSafe(keys["__k"]), "left_anti")
             cur = kept.unionByName(fresh)
         tables.publish_table(cur, self.root, "curated_orders")
-        seen = new_o.select(landed.alias("t")).unionByName(new_c.select(landed.alias("t"))).agg(
-            F.max("t").alias("m")).first()["m"]
-        latest = max([v for v in (c, seen) if v is not None], default=None)
-        tables.publish_table(
-            self.spark.createDataFrame([(latest,)], "cutoff bigint"), self.root, "cutoff")
+        after = dict(before)
+        for collection, docs in (("orders", new_o), ("customers", new_c)):
+            latest = docs.agg(F.max(F.unix_micros("_extracted_at"))).first()[0]
+            if latest is not None:
+                after[collection] = latest
+        tables.publish_table(self.spark.createDataFrame(
+            list(after.items()), "collection string, cutoff bigint"), self.root, "cutoff")
         return tables.read_published(self.spark, self.root, "curated_orders")
 
 

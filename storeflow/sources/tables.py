@@ -1,11 +1,10 @@
 """Publishing tables so that readers never see a half-written one.
 
 A published table lives under ``<root>/<name>/``. Each write goes to a new
-``v-<version>`` folder; only after Spark has finished writing every file is
-an empty-ish commit marker ``_commits/<version>`` created, holding the
-table's schema. Readers take the greatest committed version, so a job that
-stops mid-write leaves the previous version readable, and a rerun simply
-commits a newer one. Markers are written through the Hadoop file system API,
+``v-<version>`` folder; only after Spark has finished writing every file does
+a commit marker ``_commits/<version>``, holding the table's schema, get its
+name. Readers take the newest commit, so a job that stops mid-write leaves the
+previous version readable, and a rerun simply commits a newer one. Markers are written through the Hadoop file system API,
 so the same code works on HDFS, object stores and local disks.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+STAMP_LENGTH = 20 + 1 + 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,13 +28,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
+def _write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file that appears under its name only once it is complete."""
+    fs, hidden = _fs(spark, f"{folder}/.{name}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(hidden, _fs(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not commit {folder}/{name}")
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -54,16 +57,21 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
+def _committed(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Committed versions, oldest commit first: their names end in the commit's time."""
+    found = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}") if not n.startswith(".")]
+    return sorted(found, key=lambda version: version[-STAMP_LENGTH:])
+
+
 def exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether ``name`` has at least one committed version under ``root``."""
-    return bool(_list_names(spark, f"{root}/{name}/{COMMITS}"))
+    return bool(_committed(spark, root, name))
 
 
 def find_version(spark: SparkSession, root: str, name: str, prefix: str) -> str | None:
     """The committed version of ``name`` named ``prefix`` or starting ``prefix-``."""
-    found = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}")
-             if n == prefix or n.startswith(prefix + "-")]
-    return max(found) if found else None
+    found = [n for n in _committed(spark, root, name) if n == prefix or n.startswith(prefix + "-")]
+    return found[-1] if found else None
 
 
 def has_version(spark: SparkSession, root: str, name: str, prefix: str) -> bool:
@@ -74,14 +82,14 @@ def has_version(spark: SparkSession, root: str, name: str, prefix: str) -> bool:
 def version_before(spark: SparkSession, root: str, name: str, version: str) -> str | None:
     """The greatest committed version of ``name`` ordered before ``version``
     (a version name or prefix)."""
-    older = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}")
-             if not n.startswith(".") and n < version]
+    older = [n for n in _committed(spark, root, name) if n < version]
     return max(older) if older else None
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    names = [n for n in _list_names(spark, f"{root}/{name}/{COMMITS}") if not n.startswith(".")]
-    return max(names) if names else None
+    """The version committed last, whatever its prefix."""
+    names = _committed(spark, root, name)
+    return names[-1] if names else None
 
 
 def publish_table(df: DataFrame, root: str, name: str, version_prefix: str | None = None,
@@ -95,14 +103,14 @@ def publish_table(df: DataFrame, root: str, name: str, version_prefix: str | Non
     uncommitted by a stopped job is simply never read.
     """
     spark = df.sparkSession
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # STAMP_LENGTH characters
     version = f"{version_prefix}-{stamp}" if version_prefix else stamp
     data = f"{root}/{name}/v-{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data)
-    _write_text(spark, f"{root}/{name}/{COMMITS}/{version}", df.schema.json())
+    _write_text(spark, f"{root}/{name}/{COMMITS}", version, df.schema.json())
     return version
 
 

@@ -57,6 +57,6 @@ def test_incremental_rerun_changes_nothing(spark, sf001):
     micros = orders.agg(F.percentile_approx(F.unix_micros("_extracted_at"), 0.5)).first()[0]
     curator.run(orders, customers, upto=micros)
     first = sorted(map(tuple, curator.run(orders, customers).collect()), key=repr)
-    cutoff = curator.cutoff()
+    cutoff = curator.cutoffs()
     second = sorted(map(tuple, curator.run(orders, customers).collect()), key=repr)
-    assert first == second and curator.cutoff() == cutoff
+    assert first == second and curator.cutoffs() == cutoff

@@ -26,7 +26,6 @@ from storeflow.operators.reshape import (
     column_values,
     pivot,
     select_except,
-    slugify,
     union_relations,
     unpivot,
 )
@@ -69,40 +68,46 @@ def test_safe_arithmetic_keys_and_buckets(spark):
     got = df.select(safe_add("a", "b", "c"), safe_subtract("a", "b", "c"),
                     safe_divide("c", "a")).collect()
     assert [tuple(r) for r in got] == [(2, -2, None), (6, -4, 3.0)]
-    keys = spark.createDataFrame([("a", "b", "c"), (None, None, None)], "x string, y string, z string")
-    k = [r[0] for r in keys.select(surrogate_key("x", "y", "z")).collect()]
-    token = SURROGATE_NULL_TOKEN
-    assert k[0] == hashlib.md5(b"a-b-c").hexdigest()
-    assert k[1] == hashlib.md5(f"{token}-{token}-{token}".encode()).hexdigest()
-    vals = spark.createDataFrame([(190000.0,), (400000.0,), (610000.0,)], "v double")
-    assert [r[0] for r in vals.select(width_bucket("v", 200000, 600000, 4)).collect()] == [0, 3, 5]
+    keys = spark.createDataFrame([("ORD-7", 2), ("ORD-7", None)], "order_id string, line int")
+    k = [r[0] for r in keys.select(surrogate_key("order_id", "line")).collect()]
+    assert k[0] == hashlib.md5(b"ORD-7-2").hexdigest()
+    assert k[1] == hashlib.md5(f"ORD-7-{SURROGATE_NULL_TOKEN}".encode()).hexdigest()
+    totals = spark.createDataFrame([(v,) for v in (-0.01, 0.0, 74.99, 75.0, 299.99, 300.0)], "total double")
+    assert [r[0] for r in totals.select(width_bucket("total", 0, 300, 4)).collect()] == [0, 1, 1, 2, 4, 5]
 
 
 def test_haversine(spark):
-    df = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431)],
+    # A quarter of a great circle, from the equator to the pole, and no way at all.
+    df = spark.createDataFrame([(0.0, -46.6, 90.0, 10.0), (-23.5, -46.6, -23.5, -46.6)],
                                "a double, b double, c double, d double")
-    km, mi = df.select(haversine_distance("a", "b", "c", "d", "km"),
-                       haversine_distance("a", "b", "c", "d", "mi")).first()
-    assert round(km) == 430 and round(mi) == 267
+    far, none = df.select(haversine_distance("a", "b", "c", "d", "km").alias("km"),
+                          haversine_distance("a", "b", "c", "d", "mi").alias("mi")).collect()
+    assert 10_000 < far.km < 10_020 and abs(far.km / far.mi - 1.609) < 0.01
+    assert (none.km, none.mi) == (0.0, 0.0)
     with pytest.raises(ValueError):
         haversine_distance("a", "b", "c", "d", "ft")
 
 
 def test_reshape_operators(spark):
-    df = spark.createDataFrame([("x", "y", "z")], "field_1 string, field_2 string, field_3 string")
-    assert select_except(df, ["FIELD_3"]).columns == ["field_1", "field_2"]
+    df = spark.createDataFrame([("ORD-1", "ana@shop.example")], "order_id string, email string")
+    assert select_except(df, ["EMAIL"]).columns == ["order_id"]
     assert select_except(df, df.columns).columns == []
     blanks = spark.createDataFrame([("", " ", 1)], "a string, b string, c int")
     assert tuple(blank_to_null(blanks).first()) == (None, " ", 1)
     g = spark.createDataFrame([("a", "b", 1), ("a", "b", 2), ("a", "c", 3), ("d", "b", 4)],
                               "g1 string, g2 string, v int")
     assert rows(aggregate_by(g, 2, F.sum("v"))) == [("a", "b", 3), ("a", "c", 3), ("d", "b", 4)]
-    sizes = spark.createDataFrame([("S", "red"), ("S", "blue's"), ("M", "red")],
-                                  "size string, color string")
-    p = pivot(sizes, ["size"], "color", ["red", "blue's"])
-    assert p.columns == ["size", "red", "blues"]
-    assert rows(p) == [("M", 1, 0), ("S", 1, 1)]
-    assert slugify("2 Big-Things!") == "_2_big_things"
+    orders = spark.createDataFrame(
+        [("SP", "card", 40.0), ("SP", "bank-slip", 10.0), ("SP", "card", 5.0), ("RJ", "bank slip", 7.0)],
+        "state string, payment string, total double")
+    p = pivot(orders, ["state"], "payment", ["card", "bank slip", "bank-slip"], then_value="total", else_value=0.0)
+    assert p.columns == ["state", "card", "bank slip", "bank-slip"]
+    assert rows(p) == [("RJ", 0.0, 7.0, 0.0), ("SP", 45.0, 0.0, 10.0)]
+    middle = pivot(orders, ["state"], "payment", ["card"], agg="median", then_value="total",
+                   else_value=F.lit(None), names={"card": "card_median"})
+    assert rows(middle) == [("RJ", None), ("SP", 22.5)]
+    with pytest.raises(ValueError):
+        pivot(orders, ["state"], "payment", ["card", "bank slip"], names={"card": "bank slip"})
 
 
 def test_unpivot_keeps_nulls_and_booleans(spark):
@@ -111,25 +116,28 @@ def test_unpivot_keeps_nulls_and_booleans(spark):
     assert out == [(1, "f", "true"), (1, "s", None), (2, "f", "false"), (2, "s", "b")]
 
 
-def test_union_relations_first_type_wins(spark):
-    a = spark.createDataFrame([(1, "ana", "7")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(2, "blue", 3)], "id int, favorite_color string, favorite_number int")
-    u = union_relations([("a", a), ("b", b)])
-    assert u.columns == ["_source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(u.dtypes)["favorite_number"] == "string"
-    assert rows(u) == [("a", 1, "ana", "7", None), ("b", 2, None, "3", "blue")]
+def test_union_relations_casts_or_fails(spark):
+    current = spark.createDataFrame([("ORD-1", 12.5, "BRL")], "order_id string, total double, currency string")
+    archived = spark.createDataFrame([("ORD-0", "7.25", "web")], "ORDER_ID string, total string, channel string")
+    u = union_relations([("current", current), ("archived", archived)])
+    assert u.columns == ["_source_relation", "order_id", "total", "currency", "channel"]
+    assert rows(u) == [("archived", "ORD-0", 7.25, None, "web"), ("current", "ORD-1", 12.5, "BRL", None)]
+    unreadable = archived.withColumn("total", F.lit("R$ 7,25"))
+    with pytest.raises(Exception, match="does not fit its type"):
+        union_relations([("current", current), ("archived", unreadable)]).collect()
     with pytest.raises(ValueError):
-        union_relations([("a", a)], include=["id"], exclude=["name"])
+        union_relations([("current", current)], include=["total"], exclude=["currency"])
 
 
 def test_deduplicate_and_column_values(spark):
-    df = spark.createDataFrame([(1, "e", 1), (1, "e", 2), (None, "x", 1), (None, "y", 5)],
-                               "user_id int, event string, version int")
-    out = rows(deduplicate(df, ["user_id"], [F.col("version").desc()]))
-    assert out == [(1, "e", 2), (None, "y", 5)]
-    vals = spark.createDataFrame([(c,) for c in "abacabx"] + [(None,)], "f string")
-    assert [tuple(r) for r in column_values(vals, "f", max_records=3).collect()] == [
-        ("a", 3), ("b", 2), ("c", 1)]
+    df = spark.createDataFrame(
+        [("ORD-1", "pending", 10), ("ORD-1", "completed", 30), ("ORD-1", "processing", 20), (None, "pending", 5)],
+        "order_id string, status string, hour int")
+    out = rows(deduplicate(df, ["order_id"], [F.col("hour").desc()]))
+    assert out == [("ORD-1", "completed", 30), (None, "pending", 5)]
+    states = spark.createDataFrame([(s,) for s in ["RJ", "SP", "SP", "MG", "RJ", "SP", None]], "state string")
+    assert [tuple(r) for r in column_values(states, "state", max_records=3).collect()] == [
+        ("SP", 3), ("RJ", 2), ("MG", 1)]
 
 
 def test_row_index_is_dense_and_ordered(spark):
@@ -180,9 +188,10 @@ def test_recency_and_row_counts(spark):
     a = spark.createDataFrame([(1,), (1,), (None,)], "k int")
     b = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     er = {r.k: (r.rows_a, r.rows_b, r.failures) for r in q.equal_rowcount(a, b, ["k"]).collect()}
-    assert er == {1: (2, 1, 1), 2: (0, 1, 1), None: (1, 1, 0)}
+    assert er == {1: (2, 1, 1), 2: (0, 1, 1)}
+    assert q.equal_rowcount(a, b).count() == 0
     assert q.fewer_rows_than(a, b).first().failures == 1
-    assert q.fewer_rows_than(a.limit(2), b).first().failures == 0
+    assert q.fewer_rows_than(a.limit(2), b).count() == 0
 
 
 def test_two_table_checks(spark):
@@ -320,10 +329,10 @@ def test_sequential_values_with_time_steps_and_even_steps(spark):
     df = spark.createDataFrame([(1, t) for t in hours], "g int, t timestamp_ntz")
     bad = rows(q.sequential_values(df, "t", interval=1, datepart="hour").select("t"))
     assert bad == [(dt.datetime(2024, 1, 1, 4),)]
-    even = spark.createDataFrame([(1, n) for n in (2, 4, 6, 8)], "col_a int, n int")
-    assert q.sequential_values(even, "n", interval=2, group_by=["col_a"]).count() == 0
-    assert q.sequential_values(even, "n", interval=2, group_by=["col_a"],
-                               spread_groups=True).count() == 0
+    pages = spark.createDataFrame([("s1", 10), ("s1", 15), ("s1", 25), ("s2", 5)], "session string, hit int")
+    for spread in (False, True):
+        late = q.sequential_values(pages, "hit", interval=5, group_by=["session"], spread_groups=spread)
+        assert rows(late.select("session", "hit")) == [("s1", 25)]
 
 
 def test_recency_on_dates_and_proportion_bounds(spark):
