@@ -39,6 +39,7 @@ FREQUENT_WORDS = 65_536
 END = b"\n"
 U = np.uint64
 SPREAD = U(0x9E3779B97F4A7C15)
+NO_CONTEXT = U(2**64 - 1)
 
 
 def contexts(data: np.ndarray) -> np.ndarray:
@@ -132,7 +133,7 @@ class ContextTree:
 
     def __init__(self, table: np.ndarray):
         self.table = table
-        self.met = np.zeros(1 << REMEMBERED_BITS, np.uint64)
+        self.met = np.full(1 << REMEMBERED_BITS, NO_CONTEXT)
         self.lengths = np.zeros(1 << REMEMBERED_BITS)
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
@@ -148,7 +149,7 @@ class ContextTree:
             self.met[slot], self.lengths[slot] = distinct, value
             # Where two contexts share a slot, either may have been stored last.
             clash = self.lengths[slot] != value
-            self.met[slot[clash]] = 0
+            self.met[slot[clash]] = NO_CONTEXT
         return out
 
     def _mix(self, keys: np.ndarray) -> np.ndarray:
