@@ -37,8 +37,9 @@ class Forest:
         rest = np.sqrt(np.maximum(squares.max() - squares, 0))
         self.planes = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, TREES * HASH_BITS))
         hashes = self._hash(np.column_stack([self.vectors, rest]))
-        self.order = np.argsort(hashes, axis=0, kind="stable")
-        self.hashes = np.take_along_axis(hashes, self.order, axis=0)
+        order = np.argsort(hashes, axis=0, kind="stable")
+        self.hashes = np.take_along_axis(hashes, order, axis=0).T.copy()
+        self.order = order.T.copy()
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         bits = np.packbits(vectors @ self.planes > 0, axis=1)
@@ -47,38 +48,52 @@ class Forest:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and inner products of up to ``k`` vectors near each query."""
         hashes = self._hash(np.column_stack([queries, np.zeros(len(queries))]))
-        ranges = []
+        low, high = [], []
+        # Longer prefixes than the last one tried leave no query with enough candidates.
         for bits in range(HASH_BITS + 1):
             free = np.uint64((1 << (HASH_BITS - bits)) - 1)
-            ranges.append([(np.searchsorted(self.hashes[:, t], hashes[:, t] & ~free),
-                            np.searchsorted(self.hashes[:, t], hashes[:, t] | free, "right")) for t in range(TREES)])
-        low = np.array([[r[0] for r in trees] for trees in ranges])
-        high = np.array([[r[1] for r in trees] for trees in ranges])
+            low.append([np.searchsorted(tree, hashes[:, t] & ~free) for t, tree in enumerate(self.hashes)])
+            high.append([np.searchsorted(tree, hashes[:, t] | free, "right") for t, tree in enumerate(self.hashes)])
+            if not (np.sum(high[-1], axis=0) - np.sum(low[-1], axis=0) > TREES + k).any():
+                break
+        low, high = np.array(low), np.array(high)
         return [self._search_one(own, query, low[:, :, i], high[:, :, i], k)
                 for i, (own, query) in enumerate(zip(query_ids, queries, strict=True))]
 
     def _search_one(self, own: int, query: np.ndarray, low: np.ndarray, high: np.ndarray,
                     k: int) -> tuple[np.ndarray, np.ndarray]:
-        seen = np.zeros(len(self.ids), bool)
-        enough = (high - low).sum(axis=1) > k
-        bits = int(np.flatnonzero(enough)[-1]) if enough.any() else 0
+        # The query itself counts as seen, so that it is never a candidate.
+        seen = self.ids == own
+        # Every tree may hold the query as well, however long the prefix.
+        enough = np.flatnonzero((high - low).sum(axis=1) > TREES + k)
+        bits = int(enough[-1]) if len(enough) else 0
+        begin, end = low[bits].tolist(), high[bits].tolist()
+        new = [tree[a:b] for tree, a, b in zip(self.order, begin, end, strict=True)]
+        found, rough = np.zeros(0, np.int64), np.zeros(0)
+        length = self.length * np.sqrt(query @ query)
         while True:
-            for tree in range(TREES):
-                seen[self.order[low[bits, tree]:high[bits, tree], tree]] = True
-            found = np.flatnonzero(seen)
-            found = found[self.ids[found] != own]
-            rough = self.vectors[found] @ query
+            met = np.zeros(len(seen), bool)
+            met[np.concatenate(new)] = True
+            fresh = np.flatnonzero(met & ~seen)
+            seen |= met
+            found, rough = np.append(found, fresh), np.append(rough, self.vectors[fresh] @ query)
+            if len(found) > k:
+                edge = np.partition(rough, -k)[-k]
+                near = rough >= edge - 1e-9 * max(1.0, abs(edge))
+                found, rough = found[near], rough[near]
             if bits == 0:
                 break
             if len(found) >= k:
-                cosine = np.partition(rough, -k)[-k] / (self.length * np.sqrt(query @ query))
+                cosine = np.partition(rough, -k)[-k] / length
                 agree = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
                 if (1 - agree**bits) ** TREES <= MISSED:
                     break
             bits -= 1
-        if len(found) > k:
-            edge = np.partition(rough, -k)[-k]
-            found = found[rough >= edge - 1e-9 * max(1.0, abs(edge))]
+            # One bit less widens each tree's range at one of its ends.
+            wider_begin, wider_end = low[bits].tolist(), high[bits].tolist()
+            new = [tree[a:b] for tree, a, b in zip(self.order, wider_begin, begin, strict=True)]
+            new += [tree[a:b] for tree, a, b in zip(self.order, end, wider_end, strict=True)]
+            begin, end = wider_begin, wider_end
         # Summed in one fixed order, equal vectors get equal scores.
         score = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort([self.ids[found], -score])[:k]
