@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeflow.llm.chunks import TextEncoder, tokenizer_path
+from storeflow.llm.byte_pairs import WORDS, byte_characters
+from storeflow.llm.chunks import ChunkCache, TextEncoder, tokenizer_path
 from storeflow.workspace import run_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -115,11 +116,32 @@ def decode_block(block: bytes, table: Frequencies) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _library(path: str) -> TextEncoder:
+    """The library's encoder for a byte-level vocabulary.
+
+    Its model is called word by word, which costs half of a call for each
+    chunk; only chunks that hold a special string take the whole way.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return TextEncoder(lambda chunk: np.array(
-        tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    shown = {byte: character for character, byte in byte_characters().items()}
+    merge = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        letters = word.encode("utf-8", "replace").decode("latin-1").translate(shown)
+        return np.array([token.id for token in merge(letters)], "<u4").tobytes()
+
+    words = ChunkCache(encode_word)
+
+    def encode_chunk(chunk: str) -> bytes:
+        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+            return encode_word(chunk)
+        if any(text in chunk for text in special):
+            return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(words.__getitem__, WORDS.findall(chunk)))
+
+    return TextEncoder(encode_chunk)
 
 
 def _tokenize(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
