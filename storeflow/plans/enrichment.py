@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from storeflow.functions.business import ticket_band
 from storeflow.functions.safe import safe_divide, width_bucket
 from storeflow.functions.urls import url_host, url_parameter, url_path
-from storeflow.operators.joins import broadcast_if_small
 from storeflow.operators.nearest import nearest_site
 from storeflow.plans import readers
 from storeflow.plans.checks import NEWEST_ORDER_VERSIONS_SQL
@@ -66,12 +65,12 @@ FROM l
 
 def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated total against the sum of item lines, with NULL-safe difference and ratio."""
-    docs = distinct_documents(readers.order_docs(spark, data_dir)
-                              .select("_id", "order_id", "total_amount", "items"))
     items_total = F.aggregate(
         F.coalesce(F.col("items"), F.array()), F.lit(0.0),
         lambda acc, x: acc + F.coalesce(x["qty"] * x["price"], F.lit(0.0)))
-    out = docs.select("_id", "order_id", "total_amount", items_total.alias("items_total"))
+    # Added up before copies are removed, so that no item arrays are shuffled.
+    out = distinct_documents(readers.order_docs(spark, data_dir).select(
+        "_id", "order_id", "total_amount", items_total.alias("items_total")))
     total = F.col("total_amount")
     return out.select(
         "_id", "order_id", "total_amount", "items_total",
@@ -114,17 +113,20 @@ FROM o GROUP BY 1
 """
 
 
-def shipping_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders with a located zip and their nearest depot and distance (km)."""
-    docs = distinct_documents(readers.order_docs(spark, data_dir)
-                              .select("_id", "order_id", "total_amount",
-                                      F.col("shipping_address.zip").alias("zip")))
-    zips = broadcast_if_small(read_table(spark, data_dir, "zip_areas")
-                              .select("zip", "lat", "lon")
-                              .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
-    located = docs.filter(F.col("zip").isNotNull()).join(zips, "zip", "inner")
-    depots = read_table(spark, data_dir, "depots")
-    return nearest_site(located, "lat", "lon", depots, "depot_id", "lat", "lon", unit="km")
+def shipping_distances(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct orders with a located zip and their nearest depot and distance (km).
+
+    The nearest depot is found once per zip, not per order. ``columns`` names
+    further order columns to carry along.
+    """
+    zips = (read_table(spark, data_dir, "zip_areas").select("zip", "lat", "lon")
+            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    nearest = nearest_site(zips, "lat", "lon", read_table(spark, data_dir, "depots"),
+                           "depot_id", "lat", "lon", unit="km").drop("lat", "lon")
+    docs = (readers.order_docs(spark, data_dir)
+            .select("_id", "order_id", "total_amount", F.col("shipping_address.zip").alias("zip"), *columns)
+            .filter(F.col("zip").isNotNull()))
+    return distinct_documents(docs).join(nearest, "zip")
 
 
 def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:

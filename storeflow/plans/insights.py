@@ -40,8 +40,7 @@ FROM s GROUP BY 1
 def depot_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders (distinct documents with a located zip) and their value per nearest
     distribution centre and creation day."""
-    docs = readers.order_docs(spark, data_dir).select("_id", "created_at")
-    dist = shipping_distances(spark, data_dir).join(docs.dropDuplicates(["_id"]), "_id")
+    dist = shipping_distances(spark, data_dir, "created_at")
     return dist.groupBy(F.col("nearest_depot_id").alias("depot_id"),
                         F.to_date("created_at").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),

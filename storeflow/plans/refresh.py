@@ -30,7 +30,8 @@ from storeflow.plans.params import DEFAULT_RUN_TS
 from storeflow.plans.readers import HOT_CUSTOMER_SHARE
 from storeflow.plans.staging import stage_customers, stage_orders
 from storeflow.plans.suites import curated_report, staging_report
-from storeflow.sources.collections import read_collection, table_path
+from storeflow.sources.collections import read_collection, read_table, table_path
+from storeflow.sources.exports import parse_documents
 from storeflow.sources.schemas import CUSTOMER_DOC, ORDER_DOC
 from storeflow.sources import tables
 from storeflow.workspace import run_folder
@@ -81,19 +82,29 @@ def _check_step(stop_after: str | None, run_ts=DEFAULT_RUN_TS) -> None:
         raise ValueError(f"unknown step {stop_after!r}")
 
 
-def extract(spark: SparkSession, sources: dict[str, str], warehouse: str,
+def extract(spark: SparkSession, sources: dict[str, str | DataFrame], warehouse: str,
             run_ts=DEFAULT_RUN_TS, stop_after: str | None = None,
             source_format: str = "parquet") -> None:
     """Land both collections by full overwrite (the extraction half of a refresh).
 
-    ``sources`` maps ``order_docs`` and ``customer_docs`` to their exports.
+    ``sources`` maps ``order_docs`` and ``customer_docs`` to their exports: a
+    path, or the lines of a document store's dump as a DataFrame with the
+    column ``doc``. Files of the format ``json`` are read as such lines, too.
+    Unreadable lines are published under ``<warehouse>/rejected``.
     """
     _check_step(stop_after, run_ts)
     run = _Run(spark, warehouse, run_ts, stop_after)
     for step, name, schema in (("land_orders", "order_docs", ORDER_DOC),
                                ("land_customers", "customer_docs", CUSTOMER_DOC)):
         if not run.done(step):
-            docs = read_collection(spark, sources[name], schema, format=source_format)
+            source = sources[name]
+            if isinstance(source, str) and source_format == "json":
+                source = spark.read.text(source).select(F.col("value").alias("doc"))
+            if isinstance(source, DataFrame):
+                docs, rejected = parse_documents(source, schema, run_ts)
+                run.publish(rejected, f"{warehouse}/rejected", name)
+            else:
+                docs = read_collection(spark, source, schema, format=source_format)
             run.publish(docs, f"{warehouse}/landed", name)
             run.finish(step)
 
@@ -142,7 +153,7 @@ def transform(spark: SparkSession, warehouse: str, run_ts=DEFAULT_RUN_TS,
     return _ordered(staged, checked)
 
 
-def refresh(spark: SparkSession, sources: dict[str, str], warehouse: str,
+def refresh(spark: SparkSession, sources: dict[str, str | DataFrame], warehouse: str,
             run_ts=DEFAULT_RUN_TS, stop_after: str | None = None,
             source_format: str = "parquet") -> DataFrame:
     """Run (or resume) the whole refresh for ``run_ts`` and return its report.
@@ -198,6 +209,33 @@ def refresh_restart(spark: SparkSession, data_dir: str, stop_after: str = "stagi
     return refresh(spark, _sources(data_dir), warehouse)
 
 
+def _dump(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    lines = read_table(spark, data_dir, "document_dump")
+    return {"order_docs": lines.where("collection = 'orders'"),
+            "customer_docs": lines.where("collection = 'customers'")}
+
+
+def land_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the orders of a document store's dump, with unreadable lines set
+    aside in a table of their own, and return the landed table."""
+    warehouse = run_folder(spark, "warehouse")
+    docs, rejected = parse_documents(_dump(spark, data_dir)["order_docs"], ORDER_DOC, DEFAULT_RUN_TS)
+    tables.publish_table(rejected, f"{warehouse}/rejected", "order_docs")
+    tables.publish_table(docs, f"{warehouse}/landed", "order_docs")
+    return tables.read_published(spark, f"{warehouse}/landed", "order_docs")
+
+
+def refresh_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily refresh from a document store's dump and return the curated
+    orders as a reader finds them; without a successful run there are none."""
+    warehouse = run_folder(spark, "warehouse")
+    refresh(spark, _dump(spark, data_dir), warehouse)
+    if tables.exists(spark, f"{warehouse}/curated", "curated_orders"):
+        return tables.read_published(spark, f"{warehouse}/curated", "curated_orders")
+    orders, customers = (spark.createDataFrame([], schema) for schema in (ORDER_DOC, CUSTOMER_DOC))
+    return curated_orders(stage_orders(orders), stage_customers(customers))
+
+
 REFRESH_ALL_SQL = (
     "WITH s AS (" + STAGING_CHECKS_SQL + "), k AS (" + CURATED_CHECKS_SQL + "), "
     "ok AS (SELECT COUNT(*) FILTER (WHERE status = 'error') = 0 AS passed FROM s) "

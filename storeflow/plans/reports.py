@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.business import ORDER_STATUSES
-from storeflow.operators.joins import broadcast_if_small
 from storeflow.operators.reshape import (
     blank_to_null,
     column_values,
@@ -106,14 +105,13 @@ def category_qty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered item quantity per shipping state, one column per product category.
 
     Item entries are exploded from the staged rows and matched to the
-    catalogue, which is broadcast only after its size is checked.
+    catalogue, which Spark broadcasts while it is small.
     """
     entries = (readers.staged_orders(spark, data_dir)
                .select("shipping_state", F.explode("items_raw").alias("item"))
                .select("shipping_state", F.col("item.product_id").alias("product_id"),
                        F.col("item.qty").alias("qty")))
-    products = broadcast_if_small(read_table(spark, data_dir, "products")
-                                  .select("product_id", "category"))
+    products = read_table(spark, data_dir, "products").select("product_id", "category")
     matched = entries.join(products, "product_id", "left")
     out = pivot(matched, ["shipping_state"], "category", PRODUCT_CATEGORIES,
                 then_value=F.coalesce(F.col("qty"), F.lit(0)))

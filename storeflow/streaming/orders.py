@@ -59,23 +59,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # ------------------------------------------------------------------- landing
 
-def land_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                copy_window: str | None = None):
+def land_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Append each distinct ``_id`` to the landed table at ``target`` exactly once.
 
-    By default every ``_id`` seen is kept in the state store, which is exact
-    whatever the arrival order. With ``copy_window`` (such as ``"2 days"``),
-    copies are only looked for within that delay of the newest landing time
-    seen, which bounds the state; a document landing later than that behind
-    the stream would then be dropped, so use it only when arrivals are known
-    to lag less.
+    Every ``_id`` seen is kept in the state store, which is exact whatever the
+    arrival order.
     """
-    if copy_window:
-        distinct = (stream.withWatermark("_extracted_at", copy_window)
-                    .dropDuplicatesWithinWatermark(["_id"]))
-    else:
-        distinct = stream.dropDuplicates(["_id"])
-    return _run(distinct.writeStream.format("parquet").option("path", target)
+    return _run(stream.dropDuplicates(["_id"]).writeStream.format("parquet").option("path", target)
                 .outputMode("append"), checkpoint, available_now)
 
 

@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from storeflow.plans import generated, warehouse
+from storeflow.plans import generated, readers, warehouse
 from storeflow.plans.core import CURATED_ORDERS_SQL
 from storeflow.sources.external import read_seed
 from storeflow.sources.generate import synthetic_orders
@@ -102,3 +102,9 @@ def test_jdbc_instants_survive_any_session_zone(spark):
         assert back.first().local_at == dt.datetime(2024, 3, 10, 5, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_warehouse_is_read_back_in_several_ranges(spark, sf0001):
+    loaded = warehouse.warehouse_load(spark, sf0001)
+    assert loaded.rdd.getNumPartitions() > 1
+    assert loaded.count() == readers.curated(spark, sf0001).count()

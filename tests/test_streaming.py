@@ -63,11 +63,3 @@ def test_restart_resumes_without_loss_or_doubling(spark, sf001, split_orders, tm
         got = st.daily_counts(spark.read.parquet(f"{root}/daily_keys").drop("batch"))
         sql = st.STREAMING_DAILY_ORDERS_SQL
     assert spark_rows(got) == duck_rows(sql, sf001)
-
-
-def test_landing_with_bounded_copy_window(spark, sf001, tmp_path):
-    root = str(tmp_path / "bounded")
-    st.land_stream(st.order_stream(spark, f"{sf001}/order_docs.parquet"), f"{root}/docs",
-                   f"{root}/_checkpoint", copy_window="30 days")
-    assert spark_rows(spark.read.parquet(f"{root}/docs")) == duck_rows(
-        st.STREAMING_ORDER_LANDING_SQL, sf001)
