@@ -3,7 +3,7 @@
 Each check returns the offending rows (or groups) as a lazy DataFrame, so
 violations stay distributed; only :func:`quality_report` reduces them to one
 failure count per check. Checks take an optional ``where`` filter that is
-applied to the input first. NULL handling follows the usual rules of such
+applied to the input first (of two tables, to the first one). NULL handling follows the usual rules of such
 checks: most let NULL pass, and grouped checks treat NULL keys as one group.
 """
 
@@ -192,36 +192,36 @@ def _side_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str],
 
 
 def row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-               name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+               name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
     """Counts of both tables (per group) with ``failures = |a - b|``, equal or not."""
-    counts = _side_counts(a, b, group_by, name_a, name_b)
+    counts = _side_counts(_filtered(a, where), b, group_by, name_a, name_b)
     return counts.withColumn("failures", F.abs(F.col(name_a) - F.col(name_b)))
 
 
 def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                   name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+                   name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
     """The rows of :func:`row_counts` whose counts differ."""
-    return row_counts(a, b, group_by, name_a, name_b).where("failures <> 0")
+    return row_counts(a, b, group_by, name_a, name_b, where).where("failures <> 0")
 
 
 def row_excess(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-               name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+               name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
     """Counts with ``failures``: 0 when a < b, 1 when equal, else a - b."""
-    counts = _side_counts(a, b, group_by, name_a, name_b)
+    counts = _side_counts(_filtered(a, where), b, group_by, name_a, name_b)
     ca, cb = F.col(name_a), F.col(name_b)
     failures = F.when(ca < cb, F.lit(0)).when(ca == cb, F.lit(1)).otherwise(ca - cb)
     return counts.withColumn("failures", failures.cast("bigint"))
 
 
 def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                    name_a: str = "rows_a", name_b: str = "rows_b") -> DataFrame:
+                    name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
     """The rows of :func:`row_excess` where ``a`` has not fewer rows than ``b``."""
-    return row_excess(a, b, group_by, name_a, name_b).where("failures <> 0")
+    return row_excess(a, b, group_by, name_a, name_b, where).where("failures <> 0")
 
 
-def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
+def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str, where=None) -> DataFrame:
     """(value, num_rows) pairs of the two frequency tables found on one side only."""
-    fa = a.groupBy(_q(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
+    fa = _filtered(a, where).groupBy(_q(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     fb = b.groupBy(_q(field).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     left = fa.subtract(fb).select(F.lit("a_minus_b").alias("which_diff"), "*")
     right = fb.subtract(fa).select(F.lit("b_minus_a").alias("which_diff"), "*")
@@ -230,7 +230,7 @@ def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) ->
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
              exclude_columns: Sequence[str] | None = None,
-             precision: int | None = None) -> DataFrame:
+             precision: int | None = None, where=None) -> DataFrame:
     """Distinct rows found on one side only, tagged ``which_diff``.
 
     ``precision`` rounds float and decimal columns before comparing (0 means
@@ -260,7 +260,7 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
             out.append(col.alias(c))
         return df.select(*out)
 
-    pa, pb = prepared(a), prepared(b)
+    pa, pb = prepared(_filtered(a, where)), prepared(b)
     left = pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), "*")
     right = pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), "*")
     return left.unionByName(right)
@@ -300,7 +300,7 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | C
                               partition_by: Sequence[str] = (), gaps: str = "allowed",
                               zero_length_range_allowed: bool = False,
                               tie_breakers: Sequence[str] = (),
-                              spread_groups: bool | None = None) -> DataFrame:
+                              spread_groups: bool | None = None, where=None) -> DataFrame:
     """Ranges that are empty or reversed, or that overlap (or touch/gap) the next one.
 
     Within each partition, rows are ordered by lower bound (NULL last), upper
@@ -316,7 +316,7 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | C
     cmp_next = {"allowed": operator.le, "not_allowed": operator.eq,
                 "required": operator.lt}[gaps]
     cmp_self = operator.le if zero_length_range_allowed else operator.lt
-    bounded = df.select("*", lo.alias("__lo"), hi.alias("__hi"))
+    bounded = _filtered(df, where).select("*", lo.alias("__lo"), hi.alias("__hi"))
     order = [F.col("__lo").asc_nulls_last(), F.col("__hi").asc_nulls_last(),
              *[_q(t).asc() for t in tie_breakers]]
     if spread_groups or (spread_groups is None and not partition_by):
