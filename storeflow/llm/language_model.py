@@ -6,19 +6,25 @@ the model keeps Krichevsky-Trofimov estimates after the last 0, 1, ... 5 bytes
 and mixes them by the weights of context-tree weighting: how well each context
 explained the training texts, compared with its longer contexts.
 
-The counts come from all training texts and are merged by context. Nodes of the
-finished tree live in a hashed table of fixed size, so the model that is sent to
-the workers has a known bound however large the corpus is. A hashed node that
-is not found is left out of the mixture, and every decision's two probabilities
-still add up to one.
+The model is never held in one place, so it grows with the corpus and leaves no
+context out. Each task reads its texts in chunks and lists a chunk's distinct
+contexts. Contexts that end in the same three bytes meet in one group, which
+builds their part of the tree and sends every chunk the log probabilities it
+asked for. Only the contexts of at most two bytes, whose number is bounded,
+are sent to all workers. A node that no training text has is left out of the
+mixture, and every decision's two probabilities still add up to one.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +34,19 @@ from storeflow.workspace import cut_lineage
 DEPTH = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
 
-# The table has GROUPS parts of 2**GROUP_BITS nodes, four bytes each: 64 MB.
-# A context belongs to a part by its last UPPER_DEPTH + 1 bytes; part 0 holds
-# the contexts of at most UPPER_DEPTH bytes.
-GROUPS, GROUP_BITS, UPPER_DEPTH = 256, 16, 2
+# A context belongs to one of GROUPS groups by its last UPPER_DEPTH + 1 bytes.
+GROUPS, UPPER_DEPTH = 256, 2
+TREE = -1  # in place of a chunk's number: the row that holds a group's training contexts
+CHUNK_BYTES, ROWS_AT_ONCE = 16_000_000, 100
 TEXT_BYTES_AT_ONCE = 2_000_000
-REMEMBERED_BITS = 21
+SLOT_BITS = 21
 FREQUENT_WORDS = 65_536
 
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 END = b"\n"
 U = np.uint64
 SPREAD = U(0x9E3779B97F4A7C15)
-NO_CONTEXT = U(2**64 - 1)
 
 
 def contexts(data: np.ndarray) -> np.ndarray:
@@ -67,6 +74,18 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - product
 
 
+SMALL = np.arange(4096)
+SMALL_LOG_GAMMA = {shift: log_gamma(SMALL + shift) for shift in (0.5, 1.0)}
+
+
+def count_log_gamma(counts: np.ndarray, shift: float) -> np.ndarray:
+    """``log_gamma(counts + shift)``; most counts are small and looked up."""
+    out = SMALL_LOG_GAMMA[shift][np.minimum(counts, len(SMALL) - 1)]
+    large = np.flatnonzero(counts >= len(SMALL))
+    out[large] = log_gamma(counts[large] + shift)
+    return out
+
+
 def nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Binary nodes (context, bits so far) below contexts, with their counts of 0 and 1."""
     found, zeros, ones = [], [], []
@@ -83,162 +102,219 @@ def nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return key[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
 
 
-def places(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a node of this depth lies in the table, and its seven-bit tag."""
-    mixed = (node + U(depth + 1)) * SPREAD
-    mixed = (mixed ^ (mixed >> U(31))) * SPREAD
-    place = mixed >> U(64 - GROUP_BITS)
-    if depth > UPPER_DEPTH:
-        place = place | (group_of(node, depth) << U(GROUP_BITS))
-    return place.astype(np.int64), (mixed & U(127)) + U(1)
-
+def group_of(keys: np.ndarray) -> np.ndarray:
+    """Group of each full-length context."""
+    nearest = keys >> U(8 * (DEPTH - UPPER_DEPTH))
+    return (nearest * SPREAD >> U(40)) % U(GROUPS)
 
-def group_of(node: np.ndarray, depth: int) -> np.ndarray:
-    """Part of the table for contexts longer than UPPER_DEPTH."""
-    nearest = node >> U(8 * (depth - UPPER_DEPTH))
-    return (nearest * SPREAD >> U(40)) % U(GROUPS - 1) + U(1)
 
-
-def weigh(keys: np.ndarray, counts: np.ndarray, depth: int, top: int, table: np.ndarray, offset: int,
-          below: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Fill ``table`` for contexts from ``depth`` up to ``top`` bytes.
+def weigh(keys: np.ndarray, counts: np.ndarray, depth: int, top: int,
+          below: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[dict[int, Level], tuple[np.ndarray, np.ndarray]]:
+    """Finish the nodes for contexts from ``depth`` up to ``top`` bytes.
 
     ``below`` holds the parents' node keys and the log probability of all that
-    lies under them. Returns the same for the contexts above ``top``.
+    lies under them. Returns for each depth the sorted nodes, their probability
+    of a 1 and their weight against longer contexts; then what ``below`` is for
+    the contexts above ``top``.
     """
+    levels = {}
     while True:
         node, zeros, ones = nodes(keys, counts)
-        estimate = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+        estimate = (count_log_gamma(zeros, 0.5) + count_log_gamma(ones, 0.5)
+                    - count_log_gamma(zeros + ones, 1.0) - np.log(np.pi))
         if below is None:
             stop, total = np.ones(len(node)), estimate
         else:
             longer = np.bincount(np.searchsorted(node, below[0]), below[1], len(node))
             total = np.logaddexp(estimate, longer) - np.log(2)
             stop = np.exp(estimate - np.log(2) - total)
-        place, tag = places(node, depth)
-        probability = np.clip((ones + 0.5) / (zeros + ones + 1) * 65536, 1, 65535).astype(np.uint32)
-        entry = probability << np.uint32(16) | np.rint(stop * 255).astype(np.uint32) << np.uint32(8) | tag.astype(np.uint32)
-        order = np.argsort(zeros + ones, kind="stable")  # of two nodes in one place, the busier stays
-        table[place[order] - offset] = entry[order]
+        levels[depth] = node, (ones + 0.5) / (zeros + ones + 1), stop
         # The context's farthest byte lies just above the bits.
         below = ((node >> U(16)) << U(8) | node & U(255), total)
         if depth == top:
-            return below
+            return levels, below
         keys, counts = sum_by_key((keys >> U(16)) << U(8) | keys & U(255), counts)
         depth -= 1
 
 
 class ContextTree:
-    """The finished model; remembers the code lengths of contexts it met before."""
+    """Finished nodes of all depths, for the contexts of one group or of all."""
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
-        self.met = np.full(1 << REMEMBERED_BITS, NO_CONTEXT)
-        self.lengths = np.zeros(1 << REMEMBERED_BITS)
+    def __init__(self, levels: dict[int, Level]):
+        self.levels = levels
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log probability of each byte after its context."""
-        slot = keys * SPREAD >> U(64 - REMEMBERED_BITS)
-        out = self.lengths[slot]
-        new = np.flatnonzero(self.met[slot] != keys)
-        if len(new):
-            distinct, which = np.unique(keys[new], return_inverse=True)
-            value = self._mix(distinct)
-            out[new] = value[which]
-            slot = distinct * SPREAD >> U(64 - REMEMBERED_BITS)
-            self.met[slot], self.lengths[slot] = distinct, value
-            # Where two contexts share a slot, either may have been stored last.
-            clash = self.lengths[slot] != value
-            self.met[slot[clash]] = NO_CONTEXT
-        return out
-
-    def _mix(self, keys: np.ndarray) -> np.ndarray:
         byte, total = keys & U(255), np.zeros(len(keys))
-        by_depth = [(keys >> U(8 * (DEPTH - depth + 1))) << U(8) for depth in range(DEPTH + 1)]
         for bit in range(8):
             bits = U(1 << bit) | (byte >> U(8 - bit))
             mixed, seen = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
-            for depth in range(DEPTH, -1, -1):
-                place, tag = places(by_depth[depth] | bits, depth)
-                entry = self.table[place]
-                known = (entry & np.uint32(255)) == tag
-                one = (entry >> np.uint32(16)) / 65536
-                stop = np.where(seen, (entry >> np.uint32(8) & np.uint32(255)) / 255, 1.0)
-                mixed = np.where(known, stop * one + (1 - stop) * mixed, mixed)
+            for depth in sorted(self.levels, reverse=True):
+                node, one, stop = self.levels[depth]
+                if not len(node):
+                    continue
+                wanted = (keys >> U(8 * (DEPTH - depth + 1))) << U(8) | bits
+                at = np.minimum(np.searchsorted(node, wanted), len(node) - 1)
+                known = node[at] == wanted
+                weight = np.where(seen, stop[at], 1.0)
+                mixed = np.where(known, weight * one[at] + (1 - weight) * mixed, mixed)
                 seen |= known
             total += np.log10(np.where((byte >> U(7 - bit)) & U(1) == 1, mixed, 1 - mixed))
         return total
 
 
+class KnownContexts:
+    """The log probabilities of all contexts that a chunk's texts have."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slots[self.keys * SPREAD >> U(64 - SLOT_BITS)] = np.arange(len(keys))
+
+    def log10(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots[keys * SPREAD >> U(64 - SLOT_BITS)]
+        other = np.flatnonzero(self.keys[at] != keys)  # its slot went to another context
+        at[other] = np.searchsorted(self.keys, keys[other])
+        return self.values[at]
+
+
+def pack(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed differences."""
+    return zlib.compress(np.diff(keys, prepend=U(0)).tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.uint64), dtype=np.uint64)
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
 def _as_bytes(words: list[bytes]) -> bytes:
     """A text as the model reads it, after as many line ends as a context is long."""
     return END * DEPTH + b" ".join(words) + END
 
 
-def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct contexts of a partition's texts, packed by the table part they belong to."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    held: list[np.ndarray] = []
-    size = 0
+def _read(texts: list[str | None]) -> Iterator[list[tuple[list[bytes], np.ndarray]]]:
+    """Words and contexts of each text, many texts at a time, since numpy is slow on short arrays."""
+    held, size = [], 0
+    for i, text in enumerate(texts, 1):
+        words = split_words(text)
+        held.append((words, contexts(np.frombuffer(_as_bytes(words), np.uint8))))
+        size += len(held[-1][1])
+        if size > TEXT_BYTES_AT_ONCE or i == len(texts):
+            yield held
+            held, size = [], 0
+
 
-    def merge() -> None:
-        nonlocal keys, counts, held, size
-        new, n = np.unique(np.concatenate(held), return_counts=True)
-        keys, counts = sum_by_key(np.concatenate([keys, new]), np.concatenate([counts, n]))
-        held, size = [], 0
+CHUNKS = "chunk long, part int, keys binary, counts binary, texts binary"
+CHUNK_SCHEMA = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()),
+                          ("counts", pa.binary()), ("texts", pa.binary())])
 
+
+def _chunk(number: int, texts: pa.Table) -> pa.RecordBatch:
+    """One row with the texts, and one for each group with the contexts they have.
+
+    The counts are those in training texts, so they may be 0.
+    """
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for learned in (True, False):
+        some = texts.filter(pc.not_equal(texts["held_out"], learned))["text"].to_pylist()
+        for held in _read(some):
+            new, n = np.unique(np.concatenate([found for _, found in held]), return_counts=True)
+            keys, counts = sum_by_key(np.concatenate([keys, new]), np.concatenate([counts, n * learned]))
+    part = group_of(keys)
+    order = np.argsort(part, kind="stable")
+    parts, first = np.unique(part[order], return_index=True)
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(texts)
+    return pa.RecordBatch.from_pydict({
+        "chunk": [number] * (len(parts) + 1),
+        "part": [None, *parts.tolist()],
+        "keys": [None, *map(pack, np.split(keys[order], first[1:]))],
+        "counts": [None, *(zlib.compress(n.tobytes(), 1) for n in np.split(counts[order], first[1:]))],
+        "texts": [packed.getvalue().to_pybytes(), *[None] * len(parts)]}, CHUNK_SCHEMA)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
-        for text in batch["text"]:
-            held.append(contexts(np.frombuffer(_as_bytes(split_words(text)), np.uint8)))
-            size += len(held[-1])
-            if size > TEXT_BYTES_AT_ONCE:
-                merge()
+        for begin in range(0, len(batch), ROWS_AT_ONCE):
+            held.append(batch.slice(begin, ROWS_AT_ONCE))
+            size += pc.sum(pc.binary_length(held[-1]["text"])).as_py() or 0
+            if size > CHUNK_BYTES:
+                yield _chunk(number, pa.Table.from_batches(held))
+                number, held, size = number + 1, [], 0
     if held:
-        merge()
-    part = group_of(keys, DEPTH)
-    order = np.argsort(part, kind="stable")
-    part, keys, counts = part[order], keys[order], counts[order]
-    parts, first = np.unique(part, return_index=True)
-    yield pd.DataFrame({
-        "part": parts.astype(np.int32),
-        "keys": [k.tobytes() for k in np.split(keys, first[1:])][:len(parts)],
-        "counts": [c.tobytes() for c in np.split(counts, first[1:])][:len(parts)]})
+        yield _chunk(number, pa.Table.from_batches(held))
 
 
-def _finish_part(rows: pd.DataFrame) -> pd.DataFrame:
-    """Table part for the long contexts of one group, and what the short ones need."""
-    keys, counts = sum_by_key(np.frombuffer(b"".join(rows["keys"]), np.uint64),
-                              np.frombuffer(b"".join(rows["counts"]), np.int64))
-    part, table = int(rows["part"].iloc[0]), np.zeros(1 << GROUP_BITS, np.uint32)
-    above, total = weigh(keys, counts, DEPTH, UPPER_DEPTH + 1, table, part << GROUP_BITS)
-    above, total = sum_by_key(above, total)
-    drop = U(8 * (DEPTH - UPPER_DEPTH))
-    short, n = sum_by_key((keys >> U(8) >> drop) << U(8) | keys & U(255), counts)
-    return pd.DataFrame({"part": [part], "table": [table.tobytes()], "above": [above.tobytes()],
-                         "total": [total.tobytes()], "keys": [short.tobytes()], "counts": [n.tobytes()]})
-
+def _merge_group(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All training contexts of one group, and what the short contexts need of them."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        for begin in range(0, len(batch), ROWS_AT_ONCE):
+            some = batch.iloc[begin:begin + ROWS_AT_ONCE]
+            keys, counts = sum_by_key(np.concatenate([keys, *map(unpack, some["keys"])]),
+                                      np.concatenate([counts, *map(unpack_counts, some["counts"])]))
+    keys, counts = keys[counts > 0], counts[counts > 0]
+    _, below = weigh(keys, counts, DEPTH, UPPER_DEPTH + 1)
+    above, total = sum_by_key(*below)
+    short, n = sum_by_key((keys >> U(8 * (DEPTH - UPPER_DEPTH + 1))) << U(8) | keys & U(255), counts)
+    yield pd.DataFrame({
+        "part": [key[0]], "keys": [pack(keys)], "counts": [zlib.compress(counts.tobytes(), 1)],
+        "above": [above.tobytes()], "total": [total.tobytes()], "short": [short.tobytes()], "n": [n.tobytes()]})
 
-def learn(texts: DataFrame) -> np.ndarray:
-    """The model's table, from all rows of the column ``text``.
 
-    The workers merge and weigh the long contexts; the driver gets the table's
-    parts and the contexts of at most two bytes.
-    """
-    counted = texts.mapInPandas(_count_contexts, "part int, keys binary, counts binary")
-    parts = counted.groupBy("part").applyInPandas(
-        _finish_part, "part int, table binary, above binary, total binary, keys binary, counts binary")
-    table = np.zeros(GROUPS << GROUP_BITS, np.uint32)
+def _short_contexts(groups: DataFrame) -> dict[int, Level]:
+    """Finished nodes for the contexts of at most UPPER_DEPTH bytes."""
     above, total, keys, counts = [], [], [], []
-    for row in cut_lineage(parts).toLocalIterator():
-        table[row.part << GROUP_BITS:(row.part + 1) << GROUP_BITS] = np.frombuffer(row.table, np.uint32)
+    for row in groups.select("above", "total", "short", "n").toLocalIterator():
         above.append(np.frombuffer(row.above, np.uint64))
         total.append(np.frombuffer(row.total, np.float64))
-        keys.append(np.frombuffer(row["keys"], np.uint64))
-        counts.append(np.frombuffer(row.counts, np.int64))
-    if keys:
-        short = sum_by_key(np.concatenate(keys), np.concatenate(counts))
-        weigh(*short, UPPER_DEPTH, 0, table, 0, (np.concatenate(above), np.concatenate(total)))
-    return table
+        keys.append(np.frombuffer(row.short, np.uint64))
+        counts.append(np.frombuffer(row.n, np.int64))
+    if not keys:
+        return {}
+    short = sum_by_key(np.concatenate(keys), np.concatenate(counts))
+    return weigh(*short, UPPER_DEPTH, 0, (np.concatenate(above), np.concatenate(total)))[0]
+
+
+def context_values(chunks: DataFrame) -> DataFrame:
+    """For each chunk, the log probability of every context its texts have.
+
+    ``chunks`` has the rows that ``_chunk`` makes. Returns ``chunk``, ``keys``
+    and ``log10``, in one row for each group of contexts.
+    """
+    asked = chunks.where("part is not null").select("part", "chunk", "keys", "counts")
+    groups = cut_lineage(asked.groupBy("part").applyInPandas(
+        _merge_group, "part int, keys binary, counts binary, above binary, total binary, short binary, n binary"))
+    short = chunks.sparkSession.sparkContext.broadcast(_short_contexts(groups))
+
+    def answer(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = None
+        for batch in batches:
+            if tree is None:
+                first, batch = batch.iloc[0], batch.iloc[1:]
+                if first["chunk"] != TREE:
+                    raise RuntimeError("the rows of a group are out of order")
+                levels, _ = weigh(unpack(first["keys"]), unpack_counts(first["counts"]), DEPTH, UPPER_DEPTH + 1)
+                tree = ContextTree(levels | short.value)
+            for begin in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[begin:begin + ROWS_AT_ONCE]
+                keys = [unpack(data) for data in some["keys"]]
+                distinct = np.unique(np.concatenate(keys))
+                value = tree.log10(distinct).astype(np.float32)
+                yield pd.DataFrame({"chunk": some["chunk"].to_numpy(), "keys": some["keys"].to_numpy(),
+                                    "log10": [value[np.searchsorted(distinct, k)].tobytes() for k in keys]})
+
+    trees = groups.select("part", F.lit(TREE).cast("long").alias("chunk"), "keys", "counts")
+    return (trees.union(asked.withColumn("counts", F.lit(None).cast("binary")))
+            .repartition("part").sortWithinPartitions("part", "chunk")
+            .groupBy("part").applyInPandas(answer, "chunk long, keys binary, log10 binary"))
 
 
 def held_out(id_col: str) -> Column:
@@ -251,21 +327,13 @@ def _hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"words": [hash_words(split_words(t)).view(np.int64) for t in batch["text"]]})
 
 
-def _scored(texts: pd.Series, model: ContextTree) -> Iterator[tuple[list[bytes], float, int]]:
-    """Words, log10 probability and length in bytes of each text.
-
-    Texts are scored many at a time, since numpy is slow on short arrays.
-    """
-    held, size = [], 0
-    for i, text in enumerate(texts, 1):
-        words = split_words(text)
-        held.append((words, contexts(np.frombuffer(_as_bytes(words), np.uint8))))
-        size += len(held[-1][1])
-        if size > TEXT_BYTES_AT_ONCE or i == len(texts):
-            sizes = np.array([len(keys) for _, keys in held])
-            sums = np.add.reduceat(model.log10(np.concatenate([keys for _, keys in held])), np.cumsum(sizes) - sizes)
-            yield from ((words, total, n) for (words, _), total, n in zip(held, sums.tolist(), sizes.tolist(), strict=True))
-            held, size = [], 0
+def _scored(texts: list[str | None], model: KnownContexts) -> Iterator[tuple[list[bytes], float, int]]:
+    """Words, log10 probability and length in bytes of each text."""
+    for held in _read(texts):
+        sizes = np.array([len(keys) for _, keys in held])
+        values = model.log10(np.concatenate([keys for _, keys in held])).astype(np.float64)
+        sums = np.add.reduceat(values, np.cumsum(sizes) - sizes)
+        yield from ((words, total, n) for (words, _), total, n in zip(held, sums.tolist(), sizes.tolist(), strict=True))
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -282,7 +350,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        held_out(id_col).alias("held_out"))
     training = rows.where("not held_out").select("text")
-    tree = spark.sparkContext.broadcast(learn(training))
+    chunks = cut_lineage(rows.mapInArrow(_chunks, CHUNKS))
 
     counts = cut_lineage(
         training.mapInPandas(_hash_words, "words array<long>").select(F.explode("words").alias("word"))
@@ -296,24 +364,26 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         (top["word"].to_numpy(np.int64), np.log10(top["n"].to_numpy(np.float64) + 1)))
     end_value = float(np.log10(n_texts + 1))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = ContextTree(tree.value)
+    def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        model = KnownContexts(np.concatenate([unpack(data) for data in values["keys"]]),
+                              np.frombuffer(b"".join(values["log10"]), np.float32))
         known, value = frequent.value
-        for batch in batches:
-            out = []
-            for words, log10, n_bytes in _scored(batch["text"], model):
-                hashes = hash_words(words).view(np.int64)
-                at = np.searchsorted(known, hashes)
-                at[at == len(known)] = 0
-                common = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                out.append((len(words) + 1, int(common.sum()) + (n_texts > 0), log10, n_bytes,
-                            float(value[at[common]].sum()) + end_value, hashes[~common]))
-            frame = pd.DataFrame(out, columns=["n_tokens", "n_known", "score", "n_bytes", "base", "rare"])
-            frame.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            frame.insert(1, "held_out", batch["held_out"].to_numpy())
-            yield frame
-
-    scored = cut_lineage(rows.mapInPandas(
+        table = pa.ipc.open_stream(texts["texts"].iloc[0]).read_all()
+        out = []
+        for words, log10, n_bytes in _scored(table["text"].to_pylist(), model):
+            hashes = hash_words(words).view(np.int64)
+            at = np.searchsorted(known, hashes)
+            at[at == len(known)] = 0
+            common = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+            out.append((len(words) + 1, int(common.sum()) + (n_texts > 0), log10, n_bytes,
+                        float(value[at[common]].sum()) + end_value, hashes[~common]))
+        frame = pd.DataFrame(out, columns=["n_tokens", "n_known", "score", "n_bytes", "base", "rare"])
+        frame.insert(0, "doc_id", pd.array(table["doc_id"].to_pylist(), "Int64"))
+        frame.insert(1, "held_out", table["held_out"].to_pylist())
+        return frame
+
+    texts = chunks.where("texts is not null").select("chunk", "texts")
+    scored = cut_lineage(texts.groupBy("chunk").cogroup(context_values(chunks).groupBy("chunk")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, score double, n_bytes long, "
                "base double, rare array<long>").withColumn("row", F.monotonically_increasing_id()))
     # Words outside the broadcast table are looked up by a join; none of them is frequent.

@@ -216,14 +216,27 @@ def test_scores_come_near_the_source_and_word_frequencies_add_up(spark, docs, em
 def test_the_tree_gives_every_context_one_distribution():
     data = np.frombuffer((prose(6, 3000) + "\n").encode(), np.uint8)
     keys, counts = np.unique(language_model.contexts(data), return_counts=True)
-    table = np.zeros(language_model.GROUPS << language_model.GROUP_BITS, np.uint32)
-    language_model.weigh(keys, counts, language_model.DEPTH, 0, table, 0)
-    tree = language_model.ContextTree(table)
+    tree = language_model.ContextTree(language_model.weigh(keys, counts, language_model.DEPTH, 0)[0])
     for context in (*keys[::4000], np.uint64(0)):
         every = (context & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
         assert (10 ** tree.log10(every)).sum() == pytest.approx(1)
 
 
+def test_scores_use_every_context_of_the_corpus(spark):
+    """As many distinct contexts as random words have; each one must count."""
+    texts = [(i, prose(1000 + i, 1200)) for i in range(160)]
+    learned = [f"\n\n\n\n\n{t}\n".encode() for i, t in texts if zlib.crc32(str(i).encode()) % 7 != 2]
+    found = [language_model.contexts(np.frombuffer(t, np.uint8)) for t in learned]
+    levels, _ = language_model.weigh(*np.unique(np.concatenate(found), return_counts=True), language_model.DEPTH, 0)
+    assert sum(len(node) for node, _, _ in levels.values()) > 1_000_000
+    tree = language_model.ContextTree(levels)
+    rows = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string").repartition(5)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        data = np.frombuffer(f"\n\n\n\n\n{dict(texts)[row.doc_id]}\n".encode(), np.uint8)
+        assert row.score == pytest.approx(tree.log10(language_model.contexts(data)).sum(), rel=1e-6)
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rnd = np.random.default_rng(2)
     vectors = (rnd.standard_normal((1500, 16)) * rnd.uniform(0.5, 2, (1500, 1))).astype(np.float32)
