@@ -7,12 +7,13 @@ four. Two documents that agree in a band are compared on their full sets and
 linked when at least three quarters of their joint shingles are shared.
 
 Large groups of copies cost no more than other rows. Documents with equal sets
-are represented by one of them, and the members of a band are compared with
-one hub, the member with the smallest id, instead of with one another. Two
-variants of a text can be like each other and unlike the hub; they then share
-shingles that the hub lacks. Members that share such a shingle form a group of
-the second round, with hubs drawn at random, so that two alike variants, which
-share many such groups, meet in one where either is the hub.
+are represented by one of them, and the members of a band are first compared
+with one hub, the member with the smallest id, instead of with one another.
+Two members can be like each other and unlike the hub. Documents that are alike
+share one of the first shingles of either, in any order common to both, so
+members of different components that share such a shingle form a group. Hubs
+drawn from each group meet all its other members and leave it, until no group
+spans two components; no link that could join two components is left out then.
 """
 
 from __future__ import annotations
@@ -77,9 +78,9 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare pairs on their full sets; also list what b has and the hub lacks.
 
-    At most a quarter of b's shingles are missing from a document like b, so
-    a quarter of them and one more, in hash order, are sure to hold one that
-    two such documents share.
+    At most a quarter of b's shingles are missing from a document like b. If the
+    hub lacks no more than that, b may share only the hub's shingles with such
+    a document, so the first of those follow until a quarter and one more are listed.
     """
     hub, of_hub = None, None
     for batch in batches:
@@ -91,46 +92,118 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             added = np.setdiff1d(other, of_hub, assume_unique=True)
             shared = len(other) - len(added)
             total = len(of_hub) + len(added)
-            rows.append((100 * shared >= SIMILAR_PERCENT * total, len(other),
-                         added[:len(other) * (100 - SIMILAR_PERCENT) // 100 + 1].view(np.int64)))
-        out = pd.DataFrame(rows, columns=["alike", "n", "added"])
+            more = max(0, _missing(len(other)) + 1 - len(added))
+            common = np.intersect1d(other, of_hub, assume_unique=True)[:more] if more else added[:0]
+            rows.append((100 * shared >= SIMILAR_PERCENT * total, len(other), added.view(np.int64), common.view(np.int64)))
+        out = pd.DataFrame(rows, columns=["alike", "n", "added", "common"])
         out.insert(0, "a", batch["a"].to_numpy())
         out.insert(1, "b", batch["b"].to_numpy())
         yield out
 
 
+def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that are alike, from their shingle sets."""
+    for batch in batches:
+        alike = []
+        for set_a, set_b in zip(batch["set_a"], batch["set_b"], strict=True):
+            a, b = np.frombuffer(set_a, np.uint64), np.frombuffer(set_b, np.uint64)
+            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+            shared = int(np.count_nonzero(a[at] == b))
+            alike.append(100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared))
+        yield batch.loc[alike, ["a", "b"]]
+
+
+def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
+
+
+def _missing(n: int | Column) -> int | Column:
+    """How many of n shingles a document like this one may lack."""
+    share = n * (100 - SIMILAR_PERCENT) / 100
+    return F.floor(share) if isinstance(n, Column) else int(share)
+
+
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInPandas(
-        _confirm, "a long, b long, alike boolean, n long, added array<long>"))
+        _confirm, "a long, b long, alike boolean, n long, added array<long>, common array<long>"))
+
+
+def _stars(entries: DataFrame) -> DataFrame:
+    """Pair the members (``key``, ``id``) of each group with the smallest one."""
+    hubs = cut_lineage(entries.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("high"))
+                       .where("a < high").select("key", "a"))
+    return cut_lineage(entries.join(hubs, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct())
+
+
+def _with_component(entries: DataFrame, parts: DataFrame) -> DataFrame:
+    return entries.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+
+
+def _spanning(entries: DataFrame) -> DataFrame:
+    """Keys of the groups that do not lie in one component, with their sizes."""
+    return (entries.groupBy("key")
+            .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("key", "size"))
 
 
-def _stars(entries: DataFrame, order: Column) -> DataFrame:
-    """Pair the members of each group with the first member in ``order``.
+def _groups(compared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Groups (``key``) of a hub's members (``id``, ``n``) that may hold links between components.
 
-    Members (``key``, ``id``, ``component``) of the hub's own component are left out.
+    A shingle found in one component only is missing from every document
+    outside it. These come first in the order, then rare ones before common ones, so
+    that groups stay small and most documents are in none.
     """
-    hubs = cut_lineage(
-        entries.groupBy("key")
-        .agg(F.min_by("id", order).alias("hub"), F.min_by("component", order).alias("hub_component"),
-             F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("key", "hub", "hub_component"))
-    pairs = entries.join(hubs, "key").where("component <> hub_component")
-    return cut_lineage(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-
-
-def _variants(compared: DataFrame, parts: DataFrame) -> DataFrame:
-    """Groups of a hub's members that share a shingle the hub lacks, or are cut to
-    about the same length, and do not all lie in one component yet."""
-    unlike = compared.where("not alike").select("a").distinct()
-    length = F.floor(F.log("n") / F.log(F.lit(1.1)))
-    entries = (
-        compared.join(unlike, "a").join(parts.withColumnRenamed("node", "b"), "b", "left")
-        .select("a", F.col("b").alias("id"), F.coalesce("component", "b").alias("component"),
-                F.explode(F.array_append("added", length)).alias("part"))
-        .select(F.xxhash64("a", "part").alias("key"), "id", "component"))
-    return cut_lineage(entries)
+    unlike = compared.where("not alike").groupBy("a").agg(F.max(F.size("common") > 0).alias("inside"))
+    listed = F.when(F.col("inside"), F.concat("added", "common")).otherwise(F.col("added"))
+    members = compared.join(unlike, "a").select(
+        "a", F.col("b").alias("id"), "n", F.size("added").alias("n_added"),
+        F.posexplode(listed).alias("at", "part"))
+    entries = cut_lineage(_with_component(members.select(
+        F.xxhash64("a", "part").alias("key"), "a", "id", "n", "n_added", (F.col("at") >= F.col("n_added")).alias("common")), parts))
+    first = F.array_sort(F.collect_list(F.struct("common", "size", "key")))
+    room = _missing(F.col("n")) + 1 - F.col("n_added") + F.size("first")
+    return cut_lineage(
+        entries.join(_spanning(entries), "key")
+        .groupBy("a", "id", "n", "n_added").agg(first.alias("first"))
+        .withColumn("room", F.when(F.col("n_added") > _missing(F.col("n")), room).otherwise(F.size("first")))
+        .where("room > 0").select("id", "n", F.explode(F.slice("first", F.lit(1), F.col("room").cast("int"))).alias("entry"))
+        .select(F.col("entry.key").alias("key"), "id", "n"))
+
+
+def _link_groups(groups: DataFrame, parts: DataFrame, met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components after comparing members of groups until none spans two components."""
+    sets = cut_lineage(texts.join(groups.select("id").distinct(), "id").mapInPandas(
+        _shingle_sets, "id long, shingles binary"))
+    n_hubs = 1
+    while True:
+        entries = _with_component(groups, parts)
+        entries = cut_lineage(entries.join(_spanning(entries).select("key"), "key"))
+        if entries.isEmpty():
+            return parts
+        drawn = F.xxhash64("key", "id")
+        hubs = cut_lineage(
+            entries.groupBy("key", F.pmod(drawn, F.lit(n_hubs)).alias("share"))
+            .agg(F.min_by(F.struct("id", "n", "component"), drawn).alias("hub")).select("key", "hub"))
+        pairs = cut_lineage(
+            entries.join(hubs, "key")
+            .where(F.col("component") != F.col("hub.component"))
+            .where(100 * F.least("n", "hub.n") >= SIMILAR_PERCENT * F.greatest("n", "hub.n"))
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+            .join(met, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                    .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
+            links = cut_lineage(both.select("a", "b", "set_a", "set_b").mapInPandas(_links, "a long, b long"))
+            if not links.isEmpty():
+                parts = cut_lineage(_merge(parts, links))
+            met = met.union(pairs)
+        groups = entries.select("key", "id", "n").join(
+            hubs.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
+        n_hubs *= 16
 
 
 def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,16 +239,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches.where("set_key is not null and id is not null")
         .groupBy("set_key").agg(F.min("id").alias("first_id")))
     first = sketches.join(sets, "set_key").where("id = first_id").dropDuplicates(["id", "set_key"])
-    keys = first.select("id", F.col("id").alias("component"), F.explode("bands").alias("key"))
-    pairs = _stars(cut_lineage(keys), F.col("id"))
+    pairs = _stars(cut_lineage(first.select("id", F.explode("bands").alias("key"))))
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = cut_lineage(docs.join(needed, "id").dropDuplicates(["id"]))
 
     compared = _compare(pairs, texts)
     parts = components(compared.where("alike").select("a", "b"))
-    variants = _stars(_variants(compared, parts), F.xxhash64("key", "id"))
-    more = _compare(variants.join(pairs, ["a", "b"], "left_anti"), texts)
-    parts = _merge(parts, more.where("alike").select("a", "b"))
+    parts = _link_groups(_groups(compared, parts), parts, pairs, texts)
 
     members = sketches.select("id", "n_shingles", "set_key")
     groups = sets.join(parts, sets["first_id"] == parts["node"], "left").select(

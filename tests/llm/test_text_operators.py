@@ -146,6 +146,15 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), part[i], part[i] == i) for i in sets}
 
 
+def test_near_duplicates_that_never_share_a_band_alone(spark):
+    """Two alike passages, inside many texts with smaller ids that are unlike them."""
+    passage = prose(1, 108).split()
+    texts = [(i, " ".join(passage + prose(500 + i, 38).split())) for i in range(300)]
+    texts += [(1000, " ".join(passage)), (1001, " ".join(passage[:95]))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: min(i, 1000) for i, _ in texts}
+
+
 def test_near_duplicates_of_odd_rows(docs, empty):
     got = near_duplicates.near_duplicates(docs).collect()
     assert len(got) == len(TEXTS)
