@@ -3,7 +3,8 @@
 A window is a run of twenty consecutive words. Windows are counted without
 sending each one on its own: neighbouring windows that share their minimiser
 (the lowest-ranked pair of words inside them) travel together as one packed
-string to the bucket of that minimiser. Equal windows have equal minimisers, so
+string to the bucket of that minimiser. The string holds 64 bits for each window,
+a third of what its words would take. Equal windows have equal minimisers, so
 they meet in the same bucket, where sorting brings them together and only the
 first place of each window stays. A window of a document that is no first place
 repeats an earlier one, and its words go.
@@ -111,18 +112,16 @@ def _pack(levels: np.ndarray) -> Callable:
                 at = np.arange(len(words))
                 at = at[at + WINDOW_WORDS <= ends[row]]
                 keys = _minimisers(shingles(hashes, PAIR), levels)[at]
-                kept = _first_places(shingles(hashes, WINDOW_WORDS)[at], keys)
-                at, keys = at[kept], keys[kept]
+                windows = shingles(hashes, WINDOW_WORDS)[at]
+                kept = _first_places(windows, keys)
+                at, keys, packed = at[kept], keys[kept], windows[kept].tobytes()
                 begin, length = _runs(at, keys)
                 places = at[begin]
-                text = b" ".join(words)
-                cuts = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
-                froms, tos = cuts[places], cuts[places + length + WINDOW_WORDS - 1] - 1
                 rows = row[places]
                 yield pd.DataFrame({
                     "key": keys[begin].view(np.int64), "id": ids[first_row + rows], "text_id": text_ids[first_row + rows],
                     "start": places - (ends - sizes)[rows],
-                    "words": [text[a:b] for a, b in zip(froms.tolist(), tos.tolist(), strict=True)]})
+                    "windows": [packed[a:b] for a, b in zip((8 * begin).tolist(), (8 * (begin + length)).tolist(), strict=True)]})
     return run
 
 
@@ -135,13 +134,10 @@ def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if not len(batch):
             continue
-        words = b" ".join(batch["words"]).split(b" ")
-        sizes = np.array([packed.count(b" ") + 1 for packed in batch["words"]])
-        begins = np.cumsum(sizes) - sizes
-        n_windows = sizes - WINDOW_WORDS + 1
-        row = np.repeat(np.arange(len(batch)), n_windows)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-        windows = shingles(hash_words(words), WINDOW_WORDS)[begins[row] + offset]
+        windows = np.frombuffer(b"".join(batch["windows"]), np.uint64)
+        sizes = np.array([len(packed) // 8 for packed in batch["windows"]])
+        row = np.repeat(np.arange(len(batch)), sizes)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         row_keys = batch["key"].to_numpy()
         keys = row_keys[row]
         first = _first_places(windows, keys)
@@ -200,11 +196,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     come after all others. Other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("text"))
-    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, text_id long, start long, words binary")
+                       F.hash(text_col).alias("text_id"), F.col(text_col).alias("text"))
+    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, text_id int, start int, windows binary")
     first = cut_lineage(
         packed.repartition("key").sortWithinPartitions("key", "id", "text_id", "start")
-        .mapInPandas(_keep_first, "id long, text_id long, start int, n int"))
+        .mapInPandas(_keep_first, "id long, text_id int, start int, n int"))
     places = first.groupBy("id", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("places")).select(
         "id", "text_id", F.col("places.start").alias("starts"), F.col("places.n").alias("lengths"))
     cleaned = docs.join(places, ["id", "text_id"], "left").select("id", "text", "starts", "lengths").mapInPandas(
