@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.llm.words import hash_words, shingles
-from storeflow.workspace import cut_lineage
 
 WINDOW_WORDS = 20
 PAIR = 2
@@ -128,6 +127,7 @@ def _pack(levels: np.ndarray) -> Callable:
 def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """First places of windows, from packed runs sorted by bucket and place.
 
+    ``place`` holds the position of a run's first window and, in its lower half, their number.
     A bucket may go on in the next batch; only its distinct windows are kept for that.
     """
     last_key, seen = None, np.zeros(0, np.uint64)
@@ -150,20 +150,21 @@ def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.append(seen, windows[first & (keys == last_key)])
         row, offset = row[first], offset[first]
         begin, length = _runs(offset, row)
-        out = batch[["id", "text_id"]].iloc[row[begin]]
-        yield out.assign(start=batch["start"].to_numpy()[row[begin]] + offset[begin], n=length)
+        start = batch["start"].to_numpy(np.int64)[row[begin]] + offset[begin]
+        yield batch[["id", "text_id"]].iloc[row[begin]].assign(place=start << 32 | length)
 
 
-def _drop_repeated(text: str | None, starts: np.ndarray | None, lengths: np.ndarray | None) -> tuple[int, int, str]:
+def _drop_repeated(text: str | None, places: np.ndarray | None) -> tuple[int, int, str]:
     """Number of words, number removed and the words that stay, from the windows seen first here."""
     words = (text or "").encode("utf-8", "replace").split()
     n_windows = len(words) - WINDOW_WORDS + 1
     if n_windows < 1:
         return len(words), 0, b" ".join(words).decode("utf-8")
     edges = np.zeros(n_windows + 1, np.int64)
-    if starts is not None:
+    if places is not None:
+        starts = places >> 32
         np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + lengths, -1)
+        np.add.at(edges, starts + (places & 0xFFFFFFFF), -1)
     repeated = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     edges = np.zeros(len(words) + 1, np.int64)
     edges[repeated] += 1
@@ -175,7 +176,7 @@ def _drop_repeated(text: str | None, starts: np.ndarray | None, lengths: np.ndar
 
 def _clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [_drop_repeated(*row) for row in zip(batch["text"], batch["starts"], batch["lengths"], strict=True)]
+        rows = [_drop_repeated(*row) for row in zip(batch["text"], batch["places"], strict=True)]
         out = pd.DataFrame(rows, columns=["n_words", "n_removed", "text"], index=batch.index)
         out.insert(0, "id", batch["id"])
         yield out
@@ -198,12 +199,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.hash(text_col).alias("text_id"), F.col(text_col).alias("text"))
     packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, text_id int, start int, windows binary")
-    first = cut_lineage(
-        packed.repartition("key").sortWithinPartitions("key", "id", "text_id", "start")
-        .mapInPandas(_keep_first, "id long, text_id int, start int, n int"))
-    places = first.groupBy("id", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("places")).select(
-        "id", "text_id", F.col("places.start").alias("starts"), F.col("places.n").alias("lengths"))
-    cleaned = docs.join(places, ["id", "text_id"], "left").select("id", "text", "starts", "lengths").mapInPandas(
+    first = packed.repartition("key").sortWithinPartitions("key", "id", "text_id", "start").mapInPandas(
+        _keep_first, "id long, text_id int, place long")
+    places = first.groupBy("id", "text_id").agg(F.collect_list("place").alias("places"))
+    cleaned = docs.join(places, ["id", "text_id"], "left").select("id", "text", "places").mapInPandas(
         _clean, "id long, n_words long, n_removed long, text string")
     return cleaned.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "text")
 
