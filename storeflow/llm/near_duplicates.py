@@ -11,9 +11,9 @@ are represented by one of them, and the members of a band are first compared
 with one hub, the member with the smallest id, instead of with one another.
 Two members can be like each other and unlike the hub. Documents that are alike
 share one of the first shingles of either, in any order common to both, so
-members of different components that share such a shingle form a group. Hubs
-drawn from each group meet all its other members and leave it, until no group
-spans two components; no link that could join two components is left out then.
+members of different components that share such a shingle are compared as well.
+With rare shingles first in that order, these are few, and no link that could join
+two components is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -75,149 +75,75 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare pairs on their full sets; also list what b has and the hub lacks.
-
-    At most a quarter of b's shingles are missing from a document like b. If the
-    hub lacks no more than that, b may share only the hub's shingles with such
-    a document, so the first of those follow until a quarter and one more are listed.
-    """
+def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that are alike on their full sets."""
     hub, of_hub = None, None
     for batch in batches:
-        rows = []
+        alike = []
         for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"], strict=True):
             if a != hub:
                 hub, of_hub = a, shingle_set(text_a)
             other = shingle_set(text_b)
-            added = np.setdiff1d(other, of_hub, assume_unique=True)
-            shared = len(other) - len(added)
-            total = len(of_hub) + len(added)
-            more = max(0, _missing(len(other)) + 1 - len(added))
-            common = np.intersect1d(other, of_hub, assume_unique=True)[:more] if more else added[:0]
-            rows.append((100 * shared >= SIMILAR_PERCENT * total, len(other), added.view(np.int64), common.view(np.int64)))
-        out = pd.DataFrame(rows, columns=["alike", "n", "added", "common"])
-        out.insert(0, "a", batch["a"].to_numpy())
-        out.insert(1, "b", batch["b"].to_numpy())
-        yield out
-
-
-def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pairs that are alike, from their shingle sets."""
-    for batch in batches:
-        alike = []
-        for set_a, set_b in zip(batch["set_a"], batch["set_b"], strict=True):
-            a, b = np.frombuffer(set_a, np.uint64), np.frombuffer(set_b, np.uint64)
-            at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-            shared = int(np.count_nonzero(a[at] == b))
-            alike.append(100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared))
+            shared = len(np.intersect1d(of_hub, other, assume_unique=True))
+            alike.append(100 * shared >= SIMILAR_PERCENT * (len(of_hub) + len(other) - shared))
         yield batch.loc[alike, ["a", "b"]]
 
 
-def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
-
-
-def _missing(n: int | Column) -> int | Column:
-    """How many of n shingles a document like this one may lack."""
-    share = n * (100 - SIMILAR_PERCENT) / 100
-    return F.floor(share) if isinstance(n, Column) else int(share)
-
-
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInPandas(
-        _confirm, "a long, b long, alike boolean, n long, added array<long>, common array<long>"))
-
+    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInPandas(_alike, "a long, b long"))
 
-def _stars(entries: DataFrame) -> DataFrame:
-    """Pair the members (``key``, ``id``) of each group with the smallest one."""
-    hubs = cut_lineage(entries.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("high"))
-                       .where("a < high").select("key", "a"))
-    return cut_lineage(entries.join(hubs, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct())
 
-
-def _with_component(entries: DataFrame, parts: DataFrame) -> DataFrame:
-    return entries.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per document (``id``, ``component``, ``n`` shingles) and ``shingle``."""
+    for batch in batches:
+        for own, component, text in zip(batch["id"], batch["component"], batch["text"], strict=True):
+            found = shingle_set(text).view(np.int64)
+            yield pd.DataFrame({"id": own, "component": component, "n": len(found), "shingle": found})
 
 
-def _spanning(entries: DataFrame) -> DataFrame:
-    """Keys of the groups that do not lie in one component, with their sizes."""
-    return (entries.groupBy("key")
-            .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("key", "size"))
+def _spanning(entries: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that occur in more than one component, with their number of rows."""
+    return (entries.groupBy(key)
+            .agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select(key, "holders"))
 
 
-def _groups(compared: DataFrame, parts: DataFrame) -> DataFrame:
-    """Groups (``key``) of a hub's members (``id``, ``n``) that may hold links between components.
+def _open_pairs(members: DataFrame, parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of documents in different components that may still be alike.
 
-    A shingle found in one component only is missing from every document
-    outside it. These come first in the order, then rare ones before common ones, so
-    that groups stay small and most documents are in none.
+    ``members`` lists the documents (``id``) of each band (``key``). Those whose
+    bands lie in one component are done. The shingles of the others get one common
+    order: first those found in one component only, then from rare to common. Of two
+    alike documents each has the first shingle they share within its first quarter
+    (and one more), and what follows it must be enough for the similarity asked for.
+    A passage that many documents quote comes last, so it brings hardly any together.
     """
-    unlike = compared.where("not alike").groupBy("a").agg(F.max(F.size("common") > 0).alias("inside"))
-    listed = F.when(F.col("inside"), F.concat("added", "common")).otherwise(F.col("added"))
-    members = compared.join(unlike, "a").select(
-        "a", F.col("b").alias("id"), "n", F.size("added").alias("n_added"),
-        F.posexplode(listed).alias("at", "part"))
-    entries = cut_lineage(_with_component(members.select(
-        F.xxhash64("a", "part").alias("key"), "a", "id", "n", "n_added", (F.col("at") >= F.col("n_added")).alias("common")), parts))
-    first = F.array_sort(F.collect_list(F.struct("common", "size", "key")))
-    room = _missing(F.col("n")) + 1 - F.col("n_added") + F.size("first")
+    members = members.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    open_ids = members.join(_spanning(members, "key"), "key").select("id", "component").distinct()
+    rows = texts.join(open_ids, "id").select("id", "component", "text").mapInPandas(
+        _shingle_rows, "id long, component long, n int, shingle long")
+    shared = rows.join(_spanning(rows, "shingle"), "shingle")
+    first = (
+        shared.groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+        .select("id", "component", "n", F.posexplode(F.slice(
+            "shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100).cast("int") + 1)))
+            .alias("at", "entry"), F.size("shared").alias("n_shared"))
+        # How many shingles the document has from this one on.
+        .select("id", "component", "n", (F.col("n_shared") - F.col("at")).alias("rest"), F.col("entry.shingle").alias("shingle")))
+    first = cut_lineage(first)
+    # Most documents of a group lie in one component; the others are paired with all.
+    largest = first.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"))
+    others = first.join(largest, "shingle").where("component <> main")
+    x, y = others.alias("x"), first.alias("y")
+    together = 100 * F.least("x.rest", "y.rest")
     return cut_lineage(
-        entries.join(_spanning(entries), "key")
-        .groupBy("a", "id", "n", "n_added").agg(first.alias("first"))
-        .withColumn("room", F.when(F.col("n_added") > _missing(F.col("n")), room).otherwise(F.size("first")))
-        .where("room > 0").select("id", "n", F.explode(F.slice("first", F.lit(1), F.col("room").cast("int"))).alias("entry"))
-        .select(F.col("entry.key").alias("key"), "id", "n"))
-
-
-def _link_groups(groups: DataFrame, parts: DataFrame, met: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components after comparing members of groups until none spans two components."""
-    sets = cut_lineage(texts.join(groups.select("id").distinct(), "id").mapInPandas(
-        _shingle_sets, "id long, shingles binary"))
-    n_hubs = 1
-    while True:
-        entries = _with_component(groups, parts)
-        entries = cut_lineage(entries.join(_spanning(entries).select("key"), "key"))
-        if entries.isEmpty():
-            return parts
-        drawn = F.xxhash64("key", "id")
-        hubs = cut_lineage(
-            entries.groupBy("key", F.pmod(drawn, F.lit(n_hubs)).alias("share"))
-            .agg(F.min_by(F.struct("id", "n", "component"), drawn).alias("hub")).select("key", "hub"))
-        pairs = cut_lineage(
-            entries.join(hubs, "key")
-            .where(F.col("component") != F.col("hub.component"))
-            .where(100 * F.least("n", "hub.n") >= SIMILAR_PERCENT * F.greatest("n", "hub.n"))
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-            .join(met, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                    .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
-            links = cut_lineage(both.select("a", "b", "set_a", "set_b").mapInPandas(_links, "a long, b long"))
-            if not links.isEmpty():
-                parts = cut_lineage(_merge(parts, links))
-            met = met.union(pairs)
-        groups = entries.select("key", "id", "n").join(
-            hubs.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
-        n_hubs *= 16
-
-
-def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after adding links; only links between components matter."""
-    def part_of(end: str) -> DataFrame:
-        return parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
-
-    bridges = links.join(part_of("a"), "a", "left").join(part_of("b"), "b", "left").select(
-        F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).distinct()
-    joined = components(bridges).withColumnRenamed("component", "new")
-    # A component that was a single document so far has no row in ``parts`` yet.
-    return parts.withColumnRenamed("component", "old").join(
-        joined, F.col("old") == joined["node"], "full").select(
-        F.coalesce(parts["node"], joined["node"]).alias("node"), F.coalesce("new", "old").alias("component"))
+        x.join(y, F.expr("x.shingle = y.shingle and x.component <> y.component")
+               & (together >= SIMILAR_PERCENT * (F.col("x.n") + F.col("y.n") - F.least("x.rest", "y.rest"))))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,13 +165,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches.where("set_key is not null and id is not null")
         .groupBy("set_key").agg(F.min("id").alias("first_id")))
     first = sketches.join(sets, "set_key").where("id = first_id").dropDuplicates(["id", "set_key"])
-    pairs = _stars(cut_lineage(first.select("id", F.explode("bands").alias("key"))))
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = cut_lineage(docs.join(needed, "id").dropDuplicates(["id"]))
-
-    compared = _compare(pairs, texts)
-    parts = components(compared.where("alike").select("a", "b"))
-    parts = _link_groups(_groups(compared, parts), parts, pairs, texts)
+    entries = cut_lineage(first.select("id", F.explode("bands").alias("key")))
+    hubs = entries.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("high")).where("a < high").select("key", "a")
+    bands_of = cut_lineage(entries.join(hubs, "key"))
+    pairs = bands_of.where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    texts = cut_lineage(docs.join(bands_of.select("id").distinct(), "id").dropDuplicates(["id"]))
+
+    links = _links(pairs, texts)
+    more = _open_pairs(bands_of.select("key", "id"), components(links), texts)
+    parts = components(links.union(_links(more, texts)))
 
     members = sketches.select("id", "n_shingles", "set_key")
     groups = sets.join(parts, sets["first_id"] == parts["node"], "left").select(
