@@ -30,9 +30,10 @@ PAIR = 2
 # Pairs of words are counted by bin; the counts steer the work and never a result.
 BINS = 1 << 16
 # Documents are packed in groups of about this many bytes.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 8_000_000
 # Stands for a missing id, so that documents without one come last.
 NO_ID = 2**63 - 1
+LOWER = 2**32 - 1
 
 
 def _groups(texts: list[str | None]) -> Iterator[tuple[int, list[list[bytes]]]]:
@@ -95,11 +96,14 @@ def _minimisers(pairs: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _pack(levels: np.ndarray) -> Callable:
-    """Cuts documents (``id``, ``text_id``, ``text``) into packed runs of windows."""
+    """Cuts documents (``id``, ``text_id``, ``text``) into packed runs of windows.
+
+    ``at`` holds ``text_id`` and, in its lower half, the position of the first window.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values(["id", "text_id"], ignore_index=True)
-            ids, text_ids = batch["id"].to_numpy(), batch["text_id"].to_numpy()
+            ids, text_ids = batch["id"].to_numpy(), batch["text_id"].to_numpy(np.int64)
             for first_row, group in _groups(batch["text"]):
                 words = [word for found in group for word in found]
                 sizes = np.array([len(found) for found in group])
@@ -118,8 +122,8 @@ def _pack(levels: np.ndarray) -> Callable:
                 places = at[begin]
                 rows = row[places]
                 yield pd.DataFrame({
-                    "key": keys[begin].view(np.int64), "id": ids[first_row + rows], "text_id": text_ids[first_row + rows],
-                    "start": places - (ends - sizes)[rows],
+                    "key": keys[begin].view(np.int64), "id": ids[first_row + rows],
+                    "at": text_ids[first_row + rows] << 32 | places - (ends - sizes)[rows],
                     "windows": [packed[a:b] for a, b in zip((8 * begin).tolist(), (8 * (begin + length)).tolist(), strict=True)]})
     return run
 
@@ -150,8 +154,9 @@ def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.append(seen, windows[first & (keys == last_key)])
         row, offset = row[first], offset[first]
         begin, length = _runs(offset, row)
-        start = batch["start"].to_numpy(np.int64)[row[begin]] + offset[begin]
-        yield batch[["id", "text_id"]].iloc[row[begin]].assign(place=start << 32 | length)
+        at = batch["at"].to_numpy()[row[begin]]
+        start = (at & LOWER) + offset[begin]
+        yield pd.DataFrame({"id": batch["id"].to_numpy()[row[begin]], "text_id": at >> 32, "place": start << 32 | length})
 
 
 def _drop_repeated(text: str | None, places: np.ndarray | None) -> tuple[int, int, str]:
@@ -164,7 +169,7 @@ def _drop_repeated(text: str | None, places: np.ndarray | None) -> tuple[int, in
     if places is not None:
         starts = places >> 32
         np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + (places & 0xFFFFFFFF), -1)
+        np.add.at(edges, starts + (places & LOWER), -1)
     repeated = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     edges = np.zeros(len(words) + 1, np.int64)
     edges[repeated] += 1
@@ -198,8 +203,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.hash(text_col).alias("text_id"), F.col(text_col).alias("text"))
-    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, text_id int, start int, windows binary")
-    first = packed.repartition("key").sortWithinPartitions("key", "id", "text_id", "start").mapInPandas(
+    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, at long, windows binary")
+    first = packed.repartition("key").sortWithinPartitions("key", "id", "at").mapInPandas(
         _keep_first, "id long, text_id int, place long")
     places = first.groupBy("id", "text_id").agg(F.collect_list("place").alias("places"))
     cleaned = docs.join(places, ["id", "text_id"], "left").select("id", "text", "places").mapInPandas(
