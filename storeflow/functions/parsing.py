@@ -12,8 +12,8 @@ PLAIN_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Time layouts: 'YYYY-MM-DD HH:MM:SS', ISO 'YYYY-MM-DDTHH:MM:SS±HH:MM', 'DD/MM/YYYY HH:MM'.
 SQL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_OFFSET_TIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                   r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$")
+ISO_OFFSET_TIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)"
+                   r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
 DAY_FIRST_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 # Status spellings folded onto the business's spelling after trimming and lower-casing.
@@ -30,15 +30,15 @@ def parse_amount(text: Column | str, scale_type: str = "decimal(12,2)") -> Colum
 
 
 def _make(text: Column, pattern: str, order: tuple[int, int, int, int, int, int | None]) -> Column:
-    parts = [F.regexp_extract(text, pattern, g).cast("int") if g else F.lit(0)
-             for g in order]
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts[:5], parts[5]))
+    *parts, second = [F.regexp_extract(text, pattern, g) if g else F.lit("0") for g in order]
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
+        *[part.cast("int") for part in parts], second.cast("decimal(16,6)")))
 
 
 def parse_local_time(text: Column | str) -> Column:
     """Time text in one of the export layouts to a zone-free timestamp.
 
-    An ISO value's offset is dropped (the wall-clock time is kept). Text in
+    An ISO value's offset is dropped (the wall-clock time is kept, with fractions of a second). Text in
     any other layout, or naming an impossible date, gives NULL.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)

@@ -109,3 +109,23 @@ def with_neighbours(df: DataFrame, partition_by: Sequence[str], order_by: Sequen
     if has_next:
         out.append((~F.col("__last_in_part") | from_next).alias(has_next))
     return joined.select(*out)
+
+
+def with_running_total(df: DataFrame, order_by: Sequence[str], amount: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows before this one in ``order_by`` order.
+
+    NULLs sort first. Each range partition is summed on its own, and a table with
+    one row per partition gives what lies before it. Give a total order for a
+    repeatable result.
+    """
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = cut_lineage(df.repartitionByRange(partitions, *order_by).withColumn("__part", F.spark_partition_id()))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("__part").agg(F.sum(amount).alias("__sum")).select(
+        "__part", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn(name, F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+            .join(F.broadcast(offsets), "__part").withColumn(name, F.col(name) + F.col("__offset"))
+            .drop("__part", "__offset"))

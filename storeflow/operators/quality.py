@@ -3,7 +3,8 @@
 Each check returns the offending rows (or groups) as a lazy DataFrame, so
 violations stay distributed; only :func:`quality_report` reduces them to one
 failure count per check. Checks take an optional ``where`` filter that is
-applied to the input first (of two tables, to the first one). NULL handling follows the usual rules of such
+applied to the input first; checks of two tables take ``where_b`` for the second
+one. NULL handling follows the usual rules of such
 checks: most let NULL pass, and grouped checks treat NULL keys as one group.
 """
 
@@ -192,47 +193,56 @@ def _side_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str],
 
 
 def row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-               name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
+               name_a: str = "rows_a", name_b: str = "rows_b", where=None, where_b=None) -> DataFrame:
     """Counts of both tables (per group) with ``failures = |a - b|``, equal or not."""
-    counts = _side_counts(_filtered(a, where), b, group_by, name_a, name_b)
+    counts = _side_counts(_filtered(a, where), _filtered(b, where_b), group_by, name_a, name_b)
     return counts.withColumn("failures", F.abs(F.col(name_a) - F.col(name_b)))
 
 
 def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                   name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
+                   name_a: str = "rows_a", name_b: str = "rows_b", where=None, where_b=None) -> DataFrame:
     """The rows of :func:`row_counts` whose counts differ."""
-    return row_counts(a, b, group_by, name_a, name_b, where).where("failures <> 0")
+    return row_counts(a, b, group_by, name_a, name_b, where, where_b).where("failures <> 0")
 
 
 def row_excess(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-               name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
+               name_a: str = "rows_a", name_b: str = "rows_b", where=None, where_b=None) -> DataFrame:
     """Counts with ``failures``: 0 when a < b, 1 when equal, else a - b."""
-    counts = _side_counts(_filtered(a, where), b, group_by, name_a, name_b)
+    counts = _side_counts(_filtered(a, where), _filtered(b, where_b), group_by, name_a, name_b)
     ca, cb = F.col(name_a), F.col(name_b)
     failures = F.when(ca < cb, F.lit(0)).when(ca == cb, F.lit(1)).otherwise(ca - cb)
     return counts.withColumn("failures", failures.cast("bigint"))
 
 
 def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
-                    name_a: str = "rows_a", name_b: str = "rows_b", where=None) -> DataFrame:
+                    name_a: str = "rows_a", name_b: str = "rows_b", where=None, where_b=None) -> DataFrame:
     """The rows of :func:`row_excess` where ``a`` has not fewer rows than ``b``."""
-    return row_excess(a, b, group_by, name_a, name_b, where).where("failures <> 0")
+    return row_excess(a, b, group_by, name_a, name_b, where, where_b).where("failures <> 0")
 
 
-def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str, where=None) -> DataFrame:
-    """(value, num_rows) pairs of the two frequency tables found on one side only."""
-    fa = _filtered(a, where).groupBy(_q(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    fb = b.groupBy(_q(field).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    left = fa.subtract(fb).select(F.lit("a_minus_b").alias("which_diff"), "*")
-    right = fb.subtract(fa).select(F.lit("b_minus_a").alias("which_diff"), "*")
-    return left.unionByName(right)
+def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str, where=None,
+                         where_b=None) -> DataFrame:
+    """(value, num_rows) pairs of the two frequency tables found on one side only.
+
+    Both tables are read once and counted together.
+    """
+    sides = _filtered(a, where).select(_q(column).alias(column), F.lit(1).alias("__side")).unionByName(
+        _filtered(b, where_b).select(_q(field).alias(column), F.lit(2).alias("__side")))
+    counts = sides.groupBy(_q(column)).agg(F.count_if(F.col("__side") == 1).alias("__a"),
+                                           F.count_if(F.col("__side") == 2).alias("__b"))
+    found = F.explode(F.array(F.struct(F.lit("a_minus_b").alias("which_diff"), F.col("__a").alias("num_rows")),
+                              F.struct(F.lit("b_minus_a").alias("which_diff"), F.col("__b").alias("num_rows"))))
+    return (counts.where("__a <> __b").select(_q(column), found.alias("__found")).where("__found.num_rows > 0")
+            .select("__found.which_diff", _q(column), "__found.num_rows"))
 
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
              exclude_columns: Sequence[str] | None = None,
-             precision: int | None = None, where=None) -> DataFrame:
+             precision: int | None = None, where=None, where_b=None) -> DataFrame:
     """Distinct rows found on one side only, tagged ``which_diff``.
 
+    Both tables are read once and grouped together; NULL equals NULL.
+
     ``precision`` rounds float and decimal columns before comparing (0 means
     no rounding). Map columns are compared through their sorted entries.
     """
@@ -260,10 +270,10 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
             out.append(col.alias(c))
         return df.select(*out)
 
-    pa, pb = prepared(_filtered(a, where)), prepared(b)
-    left = pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), "*")
-    right = pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), "*")
-    return left.unionByName(right)
+    both = prepared(_filtered(a, where)).withColumn("__side", F.lit("a_minus_b")).unionByName(
+        prepared(_filtered(b, where_b)).withColumn("__side", F.lit("b_minus_a")))
+    return (both.groupBy(*[_q(c) for c in cols]).agg(F.min("__side").alias("which_diff"), F.max("__side").alias("__last"))
+            .where("which_diff = __last").select("which_diff", *[_q(c) for c in cols]))
 
 
 # ------------------------------------------------------------- ordered checks

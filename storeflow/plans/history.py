@@ -63,7 +63,7 @@ SELECT 'archived', order_id, customer_id,
        CASE WHEN regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                 THEN try_strptime(ts, '%Y-%m-%d %H:%M:%S')
             WHEN regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$')
-                THEN try_strptime(left(ts, 19), '%Y-%m-%dT%H:%M:%S')
+                THEN TRY_CAST(regexp_replace(ts, '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP)
             WHEN regexp_matches(ts, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$')
                 THEN try_strptime(ts, '%d/%m/%Y %H:%M') END
 FROM ac

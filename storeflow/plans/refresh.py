@@ -15,6 +15,9 @@ and the previous curated tables stay readable until the new ones commit.
 Each finished step leaves a marker under ``<warehouse>/_runs/<run id>/``,
 where the run id is derived from the run time; running the same run again
 (after a crash, or twice) skips finished steps and returns the same report.
+It goes on with the tables that it has landed itself, even if another run has
+landed newer ones since. Readers of the curated tables see those of the run that
+was completed last, whatever its run time.
 """
 
 from __future__ import annotations
@@ -68,6 +71,10 @@ class _Run:
     def step_output(self, step: str) -> DataFrame:
         return tables.read_published(self.spark, self.state, f"step_{step}")
 
+    def read(self, root: str, name: str) -> DataFrame:
+        """This run's version of ``name``, or the newest one if it has written none."""
+        return tables.read_published(self.spark, root, name, tables.find_version(self.spark, root, name, self.run_id))
+
     def publish(self, df: DataFrame, root: str, name: str) -> None:
         """Commit ``df`` as this run's version of ``name`` unless already committed."""
         if tables.has_version(self.spark, root, name, self.run_id):
@@ -120,8 +127,8 @@ def transform(spark: SparkSession, warehouse: str, run_ts=DEFAULT_RUN_TS,
     _check_step(stop_after, run_ts)
     run = _Run(spark, warehouse, run_ts, stop_after)
     landed, curated = f"{warehouse}/landed", f"{warehouse}/curated"
-    stg_o = stage_orders(tables.read_published(spark, landed, "order_docs"), run_ts)
-    stg_c = stage_customers(tables.read_published(spark, landed, "customer_docs"), run_ts)
+    stg_o = stage_orders(run.read(landed, "order_docs"), run_ts)
+    stg_c = stage_customers(run.read(landed, "customer_docs"), run_ts)
     tables.publish_view(stg_o, "stg_orders")
     tables.publish_view(stg_c, "stg_customers")
 
@@ -140,9 +147,7 @@ def transform(spark: SparkSession, warehouse: str, run_ts=DEFAULT_RUN_TS,
                         "curated_customers_summary")
             run.finish("customer_summary")
         if not run.done("curated_checks"):
-            report = curated_report(
-                tables.read_published(spark, curated, "curated_orders"),
-                tables.read_published(spark, curated, "curated_customers_summary"))
+            report = curated_report(run.read(curated, "curated_orders"), run.read(curated, "curated_customers_summary"))
             run.finish("curated_checks", report)
         checked = run.step_output("curated_checks")
     else:

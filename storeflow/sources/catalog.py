@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import fnmatch
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,9 @@ def register_tables(spark: SparkSession, database: str, tables: dict[str, str],
     """Register each ``name -> path`` as an external table of ``database``.
 
     No data is copied: the tables point at the given folders or files. A
-    table already registered under the name is re-pointed (dropping an
-    external table removes only its catalog entry, never its files).
+    table already registered under the name is re-pointed in one step, so readers
+    always find it, unless its columns have changed: then it is registered anew
+    (dropping an external table removes only its catalog entry, never its files).
     """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
@@ -24,13 +25,18 @@ def register_tables(spark: SparkSession, database: str, tables: dict[str, str],
         existing = [t for t in spark.catalog.listTables(database) if t.name == name.lower()]
         if existing and existing[0].tableType != "EXTERNAL":
             raise ValueError(f"{database}.{name} is a managed table; not replacing it")
+        if existing and spark.table(f"`{database}`.`{name}`").schema == spark.read.format(format).load(path).schema:
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"`{database}`.`{name}`")
+            continue
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` USING {format} LOCATION '{path}'")
 
 
 def _like(pattern: str, value: str) -> bool:
-    glob = pattern.replace("%", "*").replace("_", "?")
-    return fnmatch.fnmatch(value.lower(), glob.lower())
+    """SQL LIKE, ignoring case: only ``%`` and ``_`` are special."""
+    expression = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in pattern)
+    return re.fullmatch(expression, value, re.IGNORECASE | re.DOTALL) is not None
 
 
 def matching_tables(spark: SparkSession, schema_pattern: str, table_pattern: str,

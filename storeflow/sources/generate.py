@@ -9,6 +9,7 @@ the driver.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +87,9 @@ MAIL_DOMAINS = ["mail.example", "correio.example", "caixapostal.example"]
 STATES = ["SP", "RJ", "MG", "RS", "PR", "SC", "BA", "PE", "CE", "DF", "GO", "ES"]
 CITIES = ["Campo Verde", "Nova Bela", "Serra Clara", "Rio do Sossego", "Santa Aurora",
           "Alto Dourado"]
-STREETS = ["Rua das Flores", "Avenida Central", "Rua Sete de Abril", "Travessa do Porto"]
-PRODUCT_WORDS = ["Mouse", "Teclado", "Monitor", "Cadeira", "Fone", "Cabo", "Carregador",
-                 "Luminária", "Mochila", "Suporte"]
+STREETS = ["Ladeira do Moinho", "Alameda dos Ipês", "Rua do Farol Velho", "Estrada da Pedreira"]
+PRODUCT_WORDS = ["Bule", "Tapete", "Abajur", "Guarda-chuva", "Panela", "Violão", "Cobertor",
+                 "Regador", "Relógio", "Quadro"]
 SEGMENTS = ["premium", "standard"]
 SYNTHETIC_STATUSES = ["completed", "processing", "cancelled"]
 
@@ -104,32 +105,36 @@ def _pick(words: list[str], seed: int, *parts) -> Column:
 
 
 def synthetic_customers(spark: SparkSession, n: int, seed: int = 42,
-                        as_of: str = "2025-01-01 00:00:00") -> DataFrame:
-    """``n`` seeded customer documents with unique ids.
+                        as_of: str = "2025-01-01 00:00:00", duplicate_rate: float = 0.0) -> DataFrame:
+    """``n`` seeded customer documents, a share of which repeats another one's id.
 
-    Name, e-mail derived from the name, phone, one of two segments, and a
-    creation time 1 to 365 days before ``as_of``.
+    Exactly ``n * duplicate_rate`` rows, rounded down, carry the id of one of the
+    other rows; these are the last ones, and the row number alone decides on the
+    id. Name, e-mail derived from the name, phone, one of two segments, and a
+    creation time 1 to 365 whole days before ``as_of``.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
+    if not 0 <= duplicate_rate < 1:
+        raise ValueError("duplicate_rate must lie in [0, 1)")
+    n_unique = n - int(Decimal(n) * Decimal(str(duplicate_rate)))
     i = F.col("id")
     first = _pick(FIRST_NAMES, seed, i, F.lit("first"))
     last = _pick(LAST_NAMES, seed, i, F.lit("last"))
     name = F.concat_ws(" ", first, last)
-    local = F.lower(F.translate(F.concat_ws(".", first, last, i.cast("string")),
-                                "áàâãéêíóôõúçÁÉÍÓÚÇ", "aaaaeeiooouc" + "AEIOUC"))
-    email = F.concat(local, F.lit("@"), _pick(MAIL_DOMAINS, seed, i, F.lit("domain")))
-    phone = F.format_string("(%02d) 9%04d-%04d", F.pmod(_draw(seed, i, F.lit("ddd")), F.lit(89)) + 11,
-                            F.pmod(_draw(seed, i, F.lit("p1")), F.lit(10000)),
+    email = F.concat(F.replace(F.lower(name), F.lit(" "), F.lit(".")), F.lit("@"),
+                     _pick(MAIL_DOMAINS, seed, i, F.lit("domain")))
+    phone = F.format_string("+55 11 9%04d-%04d", F.pmod(_draw(seed, i, F.lit("p1")), F.lit(10000)),
                             F.pmod(_draw(seed, i, F.lit("p2")), F.lit(10000)))
-    age_s = F.pmod(_draw(seed, i, F.lit("age")), F.lit(364 * 86400)) + 86400
+    age_days = F.pmod(_draw(seed, i, F.lit("age")), F.lit(365)) + 1
     base = F.lit(as_of).cast("timestamp_ntz")
+    own = F.when(i < n_unique, i).otherwise(F.pmod(_draw(seed, i, F.lit("copied")), F.lit(n_unique)))
     return spark.range(n).select(
         F.lower(F.hex(F.xxhash64(F.lit(seed), i, F.lit("oid")))).alias("_id"),
-        F.format_string("CUST-S%d-%08d", F.lit(seed), i + 1).alias("customer_id"),
+        F.format_string("CUST-S%d-%08d", F.lit(seed), own + 1).alias("customer_id"),
         name.alias("name"), email.alias("email"), phone.alias("phone"),
         _pick(SEGMENTS, seed, i, F.lit("segment")).alias("segment"),
-        F.timestamp_add("SECOND", -age_s, base).alias("created_at"))
+        F.timestamp_add("DAY", -age_days, base).alias("created_at"))
 
 
 def synthetic_orders(spark: SparkSession, customers: DataFrame, n: int, seed: int = 42,

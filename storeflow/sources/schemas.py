@@ -115,6 +115,7 @@ TABLE_SCHEMAS = {
     "order_docs": ORDER_DOC,
     "customer_docs": CUSTOMER_DOC,
     "archived_orders": ARCHIVED_ORDER,
+    "cutover_orders": ARCHIVED_ORDER,
     "segment_history": SEGMENT_PERIOD,
     "web_hits": WEB_HIT,
     "zip_areas": ZIP_AREA,

@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["order_docs", "customer_docs", "archived_orders", "segment_history", "web_hits",
+TABLES = ["order_docs", "customer_docs", "archived_orders", "cutover_orders", "segment_history", "web_hits",
           "zip_areas", "depots", "products"]
 
 

@@ -76,3 +76,16 @@ def test_partial_write_is_invisible(spark, tmp_path):
     second = tables.publish_table(spark.range(7), root, "x")
     assert second > committed and tables.read_published(spark, root, "x").count() == 7
     assert tables.read_published(spark, root, "x", committed).count() == 5
+
+
+def test_resumed_run_keeps_to_its_own_data(spark, clean_sources, tmp_path):
+    wh, later = str(tmp_path / "wh"), dict(clean_sources, order_docs=str(tmp_path / "fewer"))
+    orders = spark.read.parquet(clean_sources["order_docs"])
+    orders.limit(5).write.parquet(later["order_docs"])
+    with pytest.raises(rf.RefreshStopped):
+        rf.refresh(spark, clean_sources, wh, run_ts="2025-02-01 06:00:00", stop_after="staging_checks")
+    rf.refresh(spark, later, wh, run_ts="2025-02-02 06:00:00")
+    assert tables.read_published(spark, f"{wh}/curated", "curated_orders").select("order_id").distinct().count() == 5
+    rf.refresh(spark, clean_sources, wh, run_ts="2025-02-01 06:00:00")
+    found = tables.read_published(spark, f"{wh}/curated", "curated_orders")
+    assert found.select("order_id").distinct().count() == orders.select("order_id").distinct().count()

@@ -20,7 +20,7 @@ def test_json_collection_with_missing_fields_and_extended_dates(spark, tmp_path)
     docs = [{"_id": {"$oid": "a1"}, "order_id": "ORD-1", "status": "completed",
              "total_amount": 99.995, "items": [{"product_id": "P1", "qty": 2, "price": 10.5}],
              "shipping_address": {"city": "Campo Verde", "state": "RS"},
-             "created_at": {"$date": "2024-01-15T09:30:00"}},
+             "created_at": {"$date": "2024-08-03T07:05:00"}},
             {"_id": {"$oid": "a2"}, "order_id": "ORD-2", "status": None}]
     path = tmp_path / "orders.json"
     path.write_text("\n".join(json.dumps(d) for d in docs))
@@ -37,7 +37,7 @@ def test_json_collection_with_missing_fields_and_extended_dates(spark, tmp_path)
         raw = raw.withColumn(missing, F.lit(None).cast(ORDER_DOC[missing].dataType))
     staged = stage_orders(raw, "2025-01-01 00:00:00").orderBy("order_id").collect()
     assert staged[0].total_amount == decimal.Decimal("100.00")
-    assert staged[0].order_created_at == dt.datetime(2024, 1, 15, 9, 30)
+    assert staged[0].order_created_at == dt.datetime(2024, 8, 3, 7, 5)
     assert staged[0].shipping_zip is None and staged[0].shipping_city == "Campo Verde"
     assert staged[1].shipping_city is None and staged[1].items_raw is None
     assert raw.orderBy("order_id").first()["_id"] == "a1"
