@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.business import cast_money
-from storeflow.operators.dedup import deduplicate
 from storeflow.operators.ordering import with_neighbours
 from storeflow.functions.parsing import normalise_status, parse_amount, parse_local_time
 from storeflow.plans import readers
@@ -72,17 +71,6 @@ FROM ac
 
 # ---------------------------------------------------------- customer dimension
 
-def merge_newest(current: DataFrame | None, batch: DataFrame, key: str,
-                 order_by) -> DataFrame:
-    """Merge ``batch`` into ``current`` keeping the first row per key in ``order_by``.
-
-    Re-merging a batch changes nothing, and any split of the input into
-    batches gives the same result as one merge of everything.
-    """
-    rows = batch if current is None else current.unionByName(batch)
-    return deduplicate(rows, [key], order_by)
-
-
 def customer_order() -> list:
     """Newest customer version first: latest landing, then greatest ``_id``."""
     return [F.col("_extracted_at").desc_nulls_last(), F.col("_id").desc_nulls_last()]
@@ -93,13 +81,11 @@ def merge_customer_batches(spark: SparkSession, batches: list[DataFrame], root:
     """Apply customer batches in order to the dimension ``name`` under ``root``.
 
     Each merge is committed as a new version of the dimension before the next
-    batch is read, which also cuts the plan lineage between batches.
+    batch is read, which also cuts the plan lineage between batches. It writes
+    only the buckets that hold the batch's customers.
     """
     for batch in batches:
-        current = (tables.read_published(spark, root, name)
-                   if tables.exists(spark, root, name) else None)
-        tables.publish_table(merge_newest(current, batch, "customer_id", customer_order()),
-                             root, name)
+        tables.upsert_table(batch, root, name, "customer_id", customer_order())
     return tables.read_published(spark, root, name)
 
 
@@ -239,12 +225,9 @@ class IncrementalCurator:
             return docs
 
         new_o, new_c = landed_since(orders, "orders"), landed_since(customers, "customers")
-        old_o, old_c, old_cur = (self._read("latest_orders"), self._read("latest_customers"),
-                                 self._read("curated_orders"))
-        lo = merge_newest(old_o, new_o, "order_id", order_order())
-        lc = merge_newest(old_c, new_c, "customer_id", customer_order())
-        tables.publish_table(lo, self.root, "latest_orders")
-        tables.publish_table(lc, self.root, "latest_customers")
+        old_cur = self._read("curated_orders")
+        tables.upsert_table(new_o, self.root, "latest_orders", "order_id", order_order())
+        tables.upsert_table(new_c, self.root, "latest_customers", "customer_id", customer_order())
         lo = tables.read_published(self.spark, self.root, "latest_orders")
         lc = tables.read_published(self.spark, self.root, "latest_customers")
 

@@ -14,11 +14,14 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeflow.operators.dedup import deduplicate
+
 COMMITS = "_commits"
+BUCKET = "__bucket"
 STAMP_LENGTH = 20 + 1 + 8
 
 
@@ -92,6 +95,11 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return names[-1] if names else None
 
 
+def _new_version(prefix: str | None) -> str:
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # STAMP_LENGTH characters
+    return f"{prefix}-{stamp}" if prefix else stamp
+
+
 def publish_table(df: DataFrame, root: str, name: str, version_prefix: str | None = None,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
@@ -103,8 +111,7 @@ def publish_table(df: DataFrame, root: str, name: str, version_prefix: str | Non
     uncommitted by a stopped job is simply never read.
     """
     spark = df.sparkSession
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # STAMP_LENGTH characters
-    version = f"{version_prefix}-{stamp}" if version_prefix else stamp
+    version = _new_version(version_prefix)
     data = f"{root}/{name}/v-{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -120,11 +127,52 @@ def read_published(spark: SparkSession, root: str, name: str,
     version = version or latest_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    schema = T.StructType.fromJson(
-        json.loads(_read_text(spark, f"{root}/{name}/{COMMITS}/{version}")))
+    commit = read_commit(spark, root, name, version)
+    schema = T.StructType.fromJson(commit.get("schema", commit))
+    if "buckets" in commit:
+        return read_buckets(spark, root, name, schema, commit["buckets"])
     return spark.read.schema(schema).parquet(f"{root}/{name}/v-{version}")
 
 
+def read_commit(spark: SparkSession, root: str, name: str, version: str) -> dict:
+    """What a commit marker holds: the table's schema, or schema and buckets."""
+    return json.loads(_read_text(spark, f"{root}/{name}/{COMMITS}/{version}"))
+
+
+def read_buckets(spark: SparkSession, root: str, name: str, schema: T.StructType, buckets: dict[str, str]) -> DataFrame:
+    """The rows of the given buckets, each from the version that wrote it last."""
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(
+        *[f"{root}/{name}/v-{version}/{BUCKET}={bucket}" for bucket, version in buckets.items()])
+
+
+def upsert_table(batch: DataFrame, root: str, name: str, key: str, order_by: list[Column], base: str | None = None,
+                 version_prefix: str | None = None, n_buckets: int = 64) -> str:
+    """Merge ``batch`` into table ``name``: the first row per ``key`` in ``order_by`` order stays.
+
+    Rows lie in buckets by the hash of their key. Only the buckets that the batch
+    touches are read and written, to new files; the new commit takes all others from
+    the versions that wrote them last. ``base`` is the version to merge into, by
+    default the newest. A table keeps the number of buckets that it was made with.
+    """
+    spark = batch.sparkSession
+    base = base or latest_version(spark, root, name)
+    commit = read_commit(spark, root, name, base) if base else {"buckets": {}, "n_buckets": n_buckets}
+    n_buckets = commit["n_buckets"]
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+    touched = [str(row[0]) for row in batch.select(bucket).distinct().collect()]  # at most n_buckets
+    old = {b: version for b, version in commit["buckets"].items() if b in touched}
+    rows = read_buckets(spark, root, name, batch.schema, old).unionByName(batch)
+    merged = deduplicate(rows.withColumn(BUCKET, bucket).repartition(BUCKET), [BUCKET, key], order_by)
+    version = _new_version(version_prefix)
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/{name}/v-{version}")
+    _write_text(spark, f"{root}/{name}/{COMMITS}", version, json.dumps(
+        {"schema": json.loads(batch.schema.json()), "n_buckets": n_buckets,
+         "buckets": commit["buckets"] | dict.fromkeys(touched, version)}))
+    return version
+
+
 def land_full_refresh(df: DataFrame, root: str, name: str, extracted_at=None) -> DataFrame:
     """Replace the landed table ``name`` with this snapshot and return it.
 

@@ -21,7 +21,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.operators.dedup import deduplicate
 from storeflow.plans.history import order_order
 from storeflow.plans.marts import customer_metrics
 from storeflow.plans.staging import stage_orders
@@ -86,16 +85,14 @@ def _batch_version(batch_id: int) -> str:
 def upsert_newest_orders(batch: DataFrame, root: str, name: str, version: str) -> None:
     """Merge a batch of order versions into table ``name``, newest per order id.
 
+    Only the buckets that hold the batch's orders are written anew.
+
     ``version`` names the batch; a batch already committed is skipped.
     """
     spark = batch.sparkSession
     if tables.has_version(spark, root, name, version):
         return
-    previous = tables.version_before(spark, root, name, version)
-    rows = batch if previous is None else tables.read_published(
-        spark, root, name, previous).unionByName(batch)
-    tables.publish_table(deduplicate(rows, ["order_id"], order_order()), root, name,
-                         version_prefix=version)
+    tables.upsert_table(batch, root, name, "order_id", order_order(), tables.version_before(spark, root, name, version), version)
 
 
 def latest_orders_stream(stream: DataFrame, root: str, checkpoint: str,
@@ -123,8 +120,8 @@ def daily_keys_stream(stream: DataFrame, root: str, checkpoint: str,
     No key is dropped for arriving late, however late: copies and versions
     are resolved when the keys are counted, so the counts equal the batch
     counts whatever the arrival order, and no streaming state has to be
-    kept. Each micro-batch is written to its own folder, overwritten on
-    replay, so a restart neither loses nor doubles a batch.
+    kept. Each micro-batch is written to a new folder; a batch replayed
+    after a restart repeats keys, which are counted once.
     """
     keyed = (stream.filter(F.col("created_at").isNotNull())
              .select(F.to_date("created_at").alias("order_date"), "_id", "order_id"))

@@ -83,3 +83,20 @@ def test_select_except_alias_and_discovered_pivot(spark):
     p = pivot(df, ["id"], "color", None)
     assert p.columns == ["id", "red", "blue"]
     assert sorted(tuple(r) for r in p.collect()) == [(1, 1, 1), (2, 1, 0), (3, 0, 0)]
+
+
+def test_upsert_writes_only_the_touched_buckets(spark, tmp_path):
+    from storeflow.sources import tables
+    root, order = str(tmp_path), [F.col("v").desc()]
+    first = spark.createDataFrame([(f"k{i}", 1) for i in range(100)] + [(None, 1)], "k string, v int")
+    tables.upsert_table(first, root, "t", "k", order, n_buckets=16)
+    before = set(read_published(spark, root, "t").inputFiles())
+    batch = spark.createDataFrame([("k7", 2), ("k7", 3), ("new", 1), ("k8", 0)], "k string, v int")
+    for _ in range(2):  # a replay changes nothing
+        tables.upsert_table(batch, root, "t", "k", order)
+        found = read_published(spark, root, "t")
+        want = {f"k{i}": 1 for i in range(100)} | {None: 1, "k7": 3, "new": 1}
+        assert {r.k: r.v for r in found.collect()} == want and found.count() == len(want)
+    assert len(before & set(found.inputFiles())) >= len(before) - 3
+    tables.upsert_table(batch.where("false"), root, "t", "k", order)
+    assert read_published(spark, root, "t").count() == len(want)
