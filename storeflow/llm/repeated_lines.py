@@ -53,33 +53,33 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stays as it is, as does a missing one. Rows that repeat both id and text
     count as one document and lose the same lines.
     """
-    row = [F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_text")]
+    row = [F.col(id_col).alias("__row_id"), F.xxhash64(text_col).alias("__row_text")]
     places = (
         docs.select(*row, _lines(text_col).alias("lines"))
-        .select("row_id", "row_text", F.explode(_windows("lines")).alias("w"))
-        .select("row_id", "row_text", F.col("w.first").alias("from"), F.col("w.last").alias("to"), "w.key"))
+        .select("__row_id", "__row_text", F.explode(_windows("lines")).alias("w"))
+        .select("__row_id", "__row_text", F.col("w.first").alias("from"), F.col("w.last").alias("to"), "w.key"))
     repeated = places.groupBy("key").count().where("count > 1").select("key")
     hits = cut_lineage(places.join(repeated, "key"))
-    place = F.struct("row_id", "row_text", "from")
+    place = F.struct("__row_id", "__row_text", "from")
     first = hits.groupBy("key").agg(F.min(place).alias("first"))
     covered = (
         hits.join(cut_lineage(first), "key").where(place != F.col("first"))
-        .groupBy("row_id", "row_text")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("covered")))
+        .groupBy("__row_id", "__row_text")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("__covered")))
 
     named = docs.drop("n_removed_lines").withColumns(
         {"__text_hash": F.xxhash64(text_col)})
     joined = named.join(
-        covered, named[id_col].eqNullSafe(covered["row_id"]) & (named["__text_hash"] == covered["row_text"]), "left")
+        covered, named[id_col].eqNullSafe(covered["__row_id"]) & (named["__text_hash"] == covered["__row_text"]), "left")
     # The one-element array holds the lines, so that they are cut once per text.
-    cleaned = F.when(F.col("covered").isNull(), F.col(text_col)).otherwise(F.transform(
+    cleaned = F.when(F.col("__covered").isNull(), F.col(text_col)).otherwise(F.transform(
         F.array(_lines(text_col)),
         lambda lines: F.array_join(F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered"),
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__covered"),
             lambda at: F.get(lines, at)), ""))[0])
     return joined.select(
         *[cleaned.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "n_removed_lines"],
-        F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias("n_removed_lines"))
+        F.when(F.col("__covered").isNull(), 0).otherwise(F.size("__covered")).alias("n_removed_lines"))
 
 
 def documents_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
