@@ -5,13 +5,13 @@ sending each one on its own: neighbouring windows that share their minimiser
 (the lowest-ranked pair of words inside them) travel together as one packed
 string to the bucket of that minimiser. The string holds 64 bits for each window,
 a third of what its words would take. Equal windows have equal minimisers, so
-they meet in the same bucket, where sorting brings them together and only the
-first place of each window stays. A window of a document that is no first place
-repeats an earlier one, and its words go.
+they meet in the same bucket, where sorting brings them together. All but the first
+of them repeat an earlier one, and their places go back to the documents, which
+lose the words.
 
 Pairs of words are ranked from rare to common, so a passage that many documents
 quote does not draw the text around it into one bucket. A window that repeats
-inside one batch of documents is sent once.
+inside one batch of documents is sent once, and of the others only the place.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from storeflow.llm.words import hash_words, shingles
 WINDOW_WORDS = 20
 PAIR = 2
 # Pairs of words are counted by bin; the counts steer the work and never a result.
-BINS = 1 << 16
+BINS = 1 << 14
 # Documents are packed in groups of about this many bytes.
 GROUP_BYTES = 8_000_000
 # Stands for a missing id, so that documents without one come last.
@@ -99,6 +99,7 @@ def _pack(levels: np.ndarray) -> Callable:
     """Cuts documents (``id``, ``text_id``, ``text``) into packed runs of windows.
 
     ``at`` holds ``text_id`` and, in its lower half, the position of the first window.
+    Windows that an earlier document of the batch has shown only give their number, ``n``.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,25 +118,37 @@ def _pack(levels: np.ndarray) -> Callable:
                 keys = _minimisers(shingles(hashes, PAIR), levels)[at]
                 windows = shingles(hashes, WINDOW_WORDS)[at]
                 kept = _first_places(windows, keys)
+
+                def places(begin: np.ndarray) -> dict[str, np.ndarray]:
+                    rows = row[begin]
+                    return {"id": ids[first_row + rows], "at": text_ids[first_row + rows] << 32 | begin - (ends - sizes)[rows]}
+
+                shown = at[~kept]
+                begin, length = _runs(shown, np.zeros(len(shown)))
+                yield pd.DataFrame(places(shown[begin]) | {"key": begin, "windows": None, "n": length})
                 at, keys, packed = at[kept], keys[kept], windows[kept].tobytes()
                 begin, length = _runs(at, keys)
-                places = at[begin]
-                rows = row[places]
-                yield pd.DataFrame({
-                    "key": keys[begin].view(np.int64), "id": ids[first_row + rows],
-                    "at": text_ids[first_row + rows] << 32 | places - (ends - sizes)[rows],
+                yield pd.DataFrame(places(at[begin]) | {
+                    "key": keys[begin].view(np.int64), "n": None,
                     "windows": [packed[a:b] for a, b in zip((8 * begin).tolist(), (8 * (begin + length)).tolist(), strict=True)]})
     return run
 
 
-def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First places of windows, from packed runs sorted by bucket and place.
+def _place(ids: np.ndarray, at: np.ndarray, offset: np.ndarray | int, length: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"id": ids, "text_id": at >> 32, "place": (at & LOWER) + offset << 32 | length})
+
+
+def _find_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places of windows seen before, from packed runs sorted by bucket and place.
 
     ``place`` holds the position of a run's first window and, in its lower half, their number.
     A bucket may go on in the next batch; only its distinct windows are kept for that.
     """
     last_key, seen = None, np.zeros(0, np.uint64)
     for batch in batches:
+        known = batch[batch["n"].notna()]
+        yield _place(known["id"].to_numpy(), known["at"].to_numpy(), 0, known["n"].to_numpy(np.int64))
+        batch = batch[batch["n"].isna()]
         if not len(batch):
             continue
         windows = np.frombuffer(b"".join(batch["windows"]), np.uint64)
@@ -152,30 +165,22 @@ def _keep_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if row_keys[-1] != last_key:
             last_key, seen = row_keys[-1], seen[:0]
         seen = np.append(seen, windows[first & (keys == last_key)])
-        row, offset = row[first], offset[first]
+        row, offset = row[~first], offset[~first]
         begin, length = _runs(offset, row)
-        at = batch["at"].to_numpy()[row[begin]]
-        start = (at & LOWER) + offset[begin]
-        yield pd.DataFrame({"id": batch["id"].to_numpy()[row[begin]], "text_id": at >> 32, "place": start << 32 | length})
+        rows = row[begin]
+        yield _place(batch["id"].to_numpy()[rows], batch["at"].to_numpy()[rows], offset[begin], length)
 
 
 def _drop_repeated(text: str | None, places: np.ndarray | None) -> tuple[int, int, str]:
-    """Number of words, number removed and the words that stay, from the windows seen first here."""
-    words = (text or "").encode("utf-8", "replace").split()
-    n_windows = len(words) - WINDOW_WORDS + 1
-    if n_windows < 1:
-        return len(words), 0, b" ".join(words).decode("utf-8")
-    edges = np.zeros(n_windows + 1, np.int64)
+    """Number of words, number removed and the words that stay, given the windows seen before."""
+    words = kept = (text or "").encode("utf-8", "replace").split()
     if places is not None:
         starts = places >> 32
+        edges = np.zeros(len(words) + 1, np.int64)
         np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + (places & LOWER), -1)
-    repeated = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
-    edges = np.zeros(len(words) + 1, np.int64)
-    edges[repeated] += 1
-    edges[repeated + WINDOW_WORDS] -= 1
-    stays = np.cumsum(edges[:-1]) == 0
-    kept = [word for word, stay in zip(words, stays.tolist(), strict=True) if stay]
+        np.add.at(edges, starts + (places & LOWER) + WINDOW_WORDS - 1, -1)
+        stays = np.cumsum(edges[:-1]) == 0
+        kept = [word for word, stay in zip(words, stays.tolist(), strict=True) if stay]
     return len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8")
 
 
@@ -203,10 +208,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.hash(text_col).alias("text_id"), F.col(text_col).alias("text"))
-    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, at long, windows binary")
-    first = packed.repartition("key").sortWithinPartitions("key", "id", "at").mapInPandas(
-        _keep_first, "id long, text_id int, place long")
-    places = first.groupBy("id", "text_id").agg(F.collect_list("place").alias("places"))
+    packed = docs.mapInPandas(_pack(_pair_levels(docs)), "key long, id long, at long, windows binary, n int")
+    repeated = packed.repartition("key").sortWithinPartitions("key", "id", "at").mapInPandas(
+        _find_repeated, "id long, text_id int, place long")
+    places = repeated.groupBy("id", "text_id").agg(F.collect_list("place").alias("places"))
     cleaned = docs.join(places, ["id", "text_id"], "left").select("id", "text", "places").mapInPandas(
         _clean, "id long, n_words long, n_removed long, text string")
     return cleaned.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "text")
