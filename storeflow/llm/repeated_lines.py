@@ -32,15 +32,28 @@ def _lines(text: str) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_ENDS_PATTERN)).otherwise(F.split(marked, MARK))
 
 
+def _full_lines(lines: str) -> str:
+    """SQL for the lines that are not blank, each with its place in the text."""
+    return f"""filter(transform({lines}, (line, at) -> struct(at, trim('\\n\\r\\t ', line) as line)), x -> x.line <> '')"""
+
+
 def _windows(lines: str) -> Column:
-    """One (first position, last position, hash) for each run of three lines, blank ones aside."""
+    """One hash for each run of three lines, blank ones aside."""
     return F.expr(f"""
-        transform(array(filter(transform({lines}, (line, at) -> struct(at, trim('\\n\\r\\t ', line) as line)),
-                               x -> x.line <> '')),
-                  full -> transform(
-                      if(size(full) < {WINDOW_LINES}, array(), sequence(0, size(full) - {WINDOW_LINES})),
-                      i -> struct(full[i].at as first, full[i + 2].at as last,
-                                  xxhash64(full[i].line, full[i + 1].line, full[i + 2].line) as key)))[0]
+        transform(array({_full_lines(lines)}), full -> transform(
+            if(size(full) < {WINDOW_LINES}, array(), sequence(0, size(full) - {WINDOW_LINES})),
+            i -> xxhash64(full[i].line, full[i + 1].line, full[i + 2].line)))[0]
+        """)
+
+
+def _without_windows(lines: str, windows: str) -> Column:
+    """The remaining text, and the number of lines that the given windows cover."""
+    return F.expr(f"""
+        transform(array(struct({lines} as line, {_full_lines(lines)} as full)), x -> transform(
+            array(array_distinct(flatten(transform({windows}, i -> sequence(x.full[i].at, x.full[i + 2].at))))),
+            covered -> struct(
+                array_join(transform(array_except(sequence(0, size(x.line) - 1), covered), at -> x.line[at]), '') as text,
+                size(covered) as n)))[0][0]
         """)
 
 
@@ -52,34 +65,33 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that name is replaced). A text of fewer than three lines has no window and
     stays as it is, as does a missing one. Rows that repeat both id and text
     count as one document and lose the same lines.
+
+    The first place of each window is a grouped minimum, which combines before
+    the shuffle, so that a window found in every document costs no task more
+    than others do. A document loses those of its windows that are first nowhere.
     """
-    row = [F.col(id_col).alias("__row_id"), F.xxhash64(text_col).alias("__row_text")]
+    # The last hash stands for the document itself: it is always first, and its
+    # place is the number of windows.
+    own = F.array(F.xxhash64("__row_id", "__row_text"))
     places = (
-        docs.select(*row, _lines(text_col).alias("lines"))
-        .select("__row_id", "__row_text", F.explode(_windows("lines")).alias("w"))
-        .select("__row_id", "__row_text", F.col("w.first").alias("from"), F.col("w.last").alias("to"), "w.key"))
-    repeated = places.groupBy("key").count().where("count > 1").select("key")
-    hits = cut_lineage(places.join(repeated, "key"))
-    place = F.struct("__row_id", "__row_text", "from")
-    first = hits.groupBy("key").agg(F.min(place).alias("first"))
-    covered = (
-        hits.join(cut_lineage(first), "key").where(place != F.col("first"))
-        .groupBy("__row_id", "__row_text")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("__covered")))
-
-    named = docs.drop("n_removed_lines").withColumns(
-        {"__text_hash": F.xxhash64(text_col)})
+        docs.select(F.col(id_col).alias("__row_id"), F.xxhash64(text_col).alias("__row_text"), _lines(text_col).alias("lines"))
+        .select("__row_id", "__row_text", F.posexplode(F.concat(_windows("lines"), own)).alias("at", "key")))
+    first = places.groupBy("key").agg(F.min(F.struct("__row_id", "__row_text", "at")).alias("place"))
+    repeated = cut_lineage(
+        first.groupBy("place.__row_id", "place.__row_text").agg(F.collect_list("place.at").alias("kept"))
+        .where(F.size("kept") <= F.array_max("kept"))
+        .select("__row_id", "__row_text",
+                F.array_except(F.sequence(F.lit(0), F.array_max("kept")), "kept").alias("__repeated")))
+
+    named = docs.drop("n_removed_lines").withColumn("__text_hash", F.xxhash64(text_col))
     joined = named.join(
-        covered, named[id_col].eqNullSafe(covered["__row_id"]) & (named["__text_hash"] == covered["__row_text"]), "left")
-    # The one-element array holds the lines, so that they are cut once per text.
-    cleaned = F.when(F.col("__covered").isNull(), F.col(text_col)).otherwise(F.transform(
-        F.array(_lines(text_col)),
-        lambda lines: F.array_join(F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__covered"),
-            lambda at: F.get(lines, at)), ""))[0])
-    return joined.select(
-        *[cleaned.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "n_removed_lines"],
-        F.when(F.col("__covered").isNull(), 0).otherwise(F.size("__covered")).alias("n_removed_lines"))
+        repeated, named[id_col].eqNullSafe(repeated["__row_id"]) & (named["__text_hash"] == repeated["__row_text"]), "left")
+    cut = joined.withColumn("__lines", F.when(F.col("__repeated").isNotNull(), _lines(text_col))).withColumn(
+        "__cut", F.when(F.col("__repeated").isNotNull(), _without_windows("__lines", "__repeated")))
+    return cut.select(
+        *[F.coalesce("__cut.text", c).alias(c) if c == text_col else F.col(c)
+          for c in docs.columns if c != "n_removed_lines"],
+        F.coalesce("__cut.n", F.lit(0)).alias("n_removed_lines"))
 
 
 def documents_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
