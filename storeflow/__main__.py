@@ -16,16 +16,25 @@ import inspect
 import sys
 
 from storeflow.plans import (
+    all_checks,
     calendar,
     checks,
     core,
+    customers,
+    cutover,
     enrichment,
     generated,
     history,
+    identities,
     insights,
+    planning,
+    privacy,
+    products,
+    profiles,
     refresh,
     reports,
     sketches,
+    star,
     warehouse,
 )
 from storeflow.session import build_session
@@ -33,7 +42,8 @@ from storeflow.sources.collections import table_path
 from storeflow.streaming import orders as streaming
 
 MODULES = [core, checks, reports, enrichment, calendar, sketches, history, insights,
-           generated, warehouse, refresh, streaming]
+           generated, warehouse, refresh, streaming, all_checks, customers, products, cutover,
+           planning, profiles, star, privacy, identities]
 
 
 def jobs() -> dict:

@@ -8,6 +8,8 @@ not fit is set aside whole, so that no value is lost without notice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +66,11 @@ def _typed(value: Column, kind: T.DataType) -> tuple[Column, Column]:
 
 
 def parse_documents(lines: DataFrame, schema: T.StructType, run_ts=None,
-                    text_col: str = "doc") -> tuple[DataFrame, DataFrame]:
+                    text_col: str = "doc", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split the lines of a dump into typed documents and unreadable lines.
 
-    Documents have the columns of ``schema``; ``_extracted_at`` is ``run_ts``
-    where a document has none. Missing keys and JSON null give NULL, unknown
+    Documents have the columns of ``schema``, after those of ``lines`` that ``keep``
+    names; ``_extracted_at`` is ``run_ts`` where a document has none. Missing keys and JSON null give NULL, unknown
     keys are ignored, and repeated lines stay. A line that is not a complete
     JSON object, or has other text where a number or time belongs, is among the
     second result's rows, which keep all columns of ``lines``.
@@ -89,4 +91,4 @@ def parse_documents(lines: DataFrame, schema: T.StructType, run_ts=None,
     if "_extracted_at" in schema.names:
         at = schema.names.index("_extracted_at")
         columns[at] = F.coalesce(columns[at], run_ts_column(run_ts)).alias("_extracted_at")
-    return parsed.where("__fits").select(*columns), parsed.where("not __fits").select(*lines.columns)
+    return parsed.where("__fits").select(*keep, *columns), parsed.where("not __fits").select(*lines.columns)
