@@ -72,12 +72,13 @@ class Linear:
         self.weights[used] = weight * value
         self.more, self.bias = more, bias
 
-    def logit(self, row: np.ndarray, extra: list[float]) -> float:
-        return float(np.clip(self.weights[row].sum() + self.bias + np.dot(extra, self.more), -30, 30))
+    def probability(self, row: np.ndarray, extra: list[float]) -> float:
+        score = np.clip(self.weights[row].sum() + self.bias + np.dot(extra, self.more), -30, 30)
+        return float(1 / (1 + np.exp(-score)))
 
 
 class Chain:
-    """One linear model per category; each gets the logits of those before it."""
+    """One linear model per category; each gets the probabilities of those before it."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray):
         self.models = []
@@ -91,14 +92,14 @@ class Chain:
             for held in range(FOLDS):
                 seen, new = np.flatnonzero(fold != held), np.flatnonzero(fold == held)
                 model = Linear([rows[i] for i in seen], said[seen], labels[seen, k])
-                column[new, 0] = [model.logit(rows[i], said[i].tolist()) for i in new]
+                column[new, 0] = [model.probability(rows[i], said[i].tolist()) for i in new]
             said = np.hstack([said, column])
 
     def probabilities(self, text: str | None) -> list[float]:
         row, said = features(text), []
         for model in self.models:
-            said.append(model.logit(row, said))
-        return [1 / (1 + np.exp(-x)) for x in said]
+            said.append(model.probability(row, said))
+        return said
 
 
 def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES,
@@ -138,8 +139,10 @@ def classify(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CA
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and the columns
     that the categories' conditions name. Returns ``doc_id``, one column per
-    category, and ``rejected``: whether the last category reaches ``threshold``.
-    A missing text is judged as an empty one. Without labels nothing is rejected.
+    category, and ``rejected``: whether the last category exceeds ``threshold``.
+    There is one row per row of ``docs``, repeated ones included; other columns are
+    left out. A missing text is judged as an empty one. Without labels nothing is
+    rejected.
     """
     chain = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, categories))
     names = list(categories)
