@@ -1,8 +1,8 @@
 """Find personal data by fixed patterns and by a conditional random field.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers in
-their usual form. The random field labels the words around digits and "@" signs
-by their shapes, and so adds forms that the patterns miss, such as phone numbers
+their usual form. The random field labels every word of a text by its shape and
+those of its neighbours, and so adds forms that the patterns miss, such as phone numbers
 without a country code. It is trained from the small labelled table below.
 """
 
@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -74,12 +75,12 @@ isbn 978-3-16-148410-0 was printed in 1999
 
 WORDS = re.compile(r"\S+")
 TRIGGERS = re.compile(r"[0-9@]")
-NEARBY_WORDS = 2
 
 LABELS = ["other", *(f"{part} {kind}" for kind in KINDS for part in ("first", "next"))]
 SLOTS = 1 << 14
 ROUNDS = 150
 BATCH_CELLS = 100_000
+SLICE_CHARACTERS = 2_000_000  # decoded at once; a longer text is a slice of its own
 
 
 def luhn(digits: str) -> bool:
@@ -182,28 +183,43 @@ class RandomField:
             moves[labels[t - 1], labels[t]] += 1
         return np.eye(len(LABELS))[labels] - expected, moves
 
+    def scores(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """What each word and its neighbours say about each label; different words are looked up once."""
+        flat = np.array(["", *chain.from_iterable([*words, ""] for words in texts)], dtype=object)
+        codes, names = pd.factorize(flat)
+        before, own, after = (self.emit[np.array([_slots(name, where) for name in names])].sum(axis=1) for where in (-1, 0, 1))
+        score = before[codes[:-2]] + own[codes[1:-1]] + after[codes[2:]]
+        ends = np.cumsum([len(words) + 1 for words in texts])
+        return [score[end - len(words) - 1:end - 1] for words, end in zip(texts, ends, strict=True)]
+
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """The best labels of each list of words, by Viterbi over all lists at once."""
+        """The best labels of each list of words, by Viterbi over many lists at once."""
         out: list[np.ndarray] = [np.zeros(0, int)] * len(texts)
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        told = self.scores(texts) if texts else []
+        order = sorted((i for i in range(len(texts)) if texts[i]), key=lambda i: -len(texts[i]))
+        step = (self.move + self.allowed).T
         while order:
             longest = len(texts[order[0]])
             some, order = order[:max(1, BATCH_CELLS // longest)], order[max(1, BATCH_CELLS // longest):]
-            score = np.zeros((len(some), longest, len(LABELS)))
+            # Longer texts come first, so those that still go on are always the first rows.
+            lengths = np.array([len(texts[i]) for i in some])
+            going = np.searchsorted(-lengths, -np.arange(longest))
+            score = np.zeros((longest, len(some), len(LABELS)))
             for row, i in enumerate(some):
-                score[row, :len(texts[i])] = self.emit[slots(texts[i])].sum(axis=1)
-                score[row, len(texts[i]):, 1:] = -1e6  # padding is "other"
-            best, came = score[:, 0] + self.begin, []
+                score[:len(texts[i]), row] = told[i]
+            best, came = score[0] + self.begin, np.zeros(score.shape, np.int8)
             for t in range(1, longest):
-                paths = best[:, :, None] + self.move + self.allowed
-                came.append(paths.argmax(axis=1))
-                best = paths.max(axis=1) + score[:, t]
-            labels = np.zeros((len(some), longest), int)
-            labels[:, -1] = best.argmax(axis=1)
+                n = going[t]
+                paths = best[:n, None, :] + step
+                came[t, :n] = paths.argmax(axis=2)
+                best[:n] = paths.max(axis=2) + score[t, :n]
+            labels, rows = np.zeros((longest, len(some)), int), np.arange(len(some))
+            labels[lengths - 1, rows] = best.argmax(axis=1)
             for t in range(longest - 1, 0, -1):
-                labels[:, t - 1] = np.take_along_axis(came[t - 1], labels[:, t:t + 1], axis=1)[:, 0]
+                n = going[t]
+                labels[t - 1, :n] = came[t, rows[:n], labels[t, :n]]
             for row, i in enumerate(some):
-                out[i] = labels[row, :len(texts[i])]
+                out[i] = labels[:len(texts[i]), row]
         return out
 
 
@@ -226,21 +242,26 @@ def trained() -> RandomField:
     return RandomField(labelled_examples())
 
 
-def added_spans(texts: list[str], taken: list[list[tuple[int, int, str]]], field: RandomField) -> list[list[tuple[int, int, str]]]:
-    """Spans that the random field finds outside those already taken."""
-    runs = []
+def slices(texts: list[str]) -> Iterator[slice]:
+    """Runs of texts that are decoded together, so that memory stays bounded."""
+    start, size = 0, 0
     for i, text in enumerate(texts):
-        marks = [m.start() for m in TRIGGERS.finditer(text)]
-        if not marks:
-            continue
-        words = [m.span() for m in WORDS.finditer(text)]
-        hit = np.unique(np.searchsorted([start for start, _ in words], marks, side="right") - 1)
-        near = np.unique(np.clip(hit[:, None] + np.arange(-NEARBY_WORDS, NEARBY_WORDS + 1), 0, len(words) - 1))
-        runs += [(i, [words[w] for w in run]) for run in np.split(near, np.flatnonzero(np.diff(near) > 1) + 1)]
+        if size and size + len(text) > SLICE_CHARACTERS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
+
+
+def added_spans(texts: list[str], taken: list[list[tuple[int, int, str]]], field: RandomField) -> list[list[tuple[int, int, str]]]:
+    """Spans that the random field finds in whole texts, outside those already taken."""
     found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
-    labels = field.label([[texts[i][a:b] for a, b in run] for i, run in runs])
-    for (i, run), own in zip(runs, labels, strict=True):
-        starts = [t for t in range(len(run)) if own[t] % 2 == 1]
+    # Every span holds a digit or an @, so a text without either has none.
+    marked = [i for i, text in enumerate(texts) if TRIGGERS.search(text)]
+    labels = field.label([WORDS.findall(texts[i]) for i in marked])
+    for i, own in zip(marked, labels, strict=True):
+        starts = np.flatnonzero(own % 2 == 1)
+        run = [m.span() for m in WORDS.finditer(texts[i])] if len(starts) else []
         for t in starts:
             last = t
             while last + 1 < len(run) and own[last + 1] == own[t] + 1:
@@ -280,7 +301,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
             base = [pattern_spans(text) for text in texts]
-            added = added_spans(texts, base, field.value)
+            added = [spans for part in slices(texts) for spans in added_spans(texts[part], base[part], field.value)]
             rows = []
             for spans, more in zip(base, added, strict=True):
                 kinds = [kind for _, _, kind in spans]
