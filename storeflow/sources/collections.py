@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeflow.sources.exports import parse_all_documents
 from storeflow.sources.schemas import TABLE_SCHEMAS
 
 
@@ -21,21 +22,19 @@ def read_collection(spark: SparkSession, source: str, schema: T.StructType | Non
 
     With a schema, fields absent from the files become typed NULL columns and
     nested structs keep the declared shape; without one, the source infers it.
-    Extended-JSON wrappers such as ``{"$date": ...}`` can be read as strings
-    and unwrapped with :func:`unwrap_extended_json`.
+    JSON files with a schema hold one object per line. Their values may be wrapped
+    with their type, as in ``{"$date": ...}``, and reading fails at a line that
+    does not fit; :func:`~storeflow.sources.exports.parse_documents` sets such lines aside.
     """
+    if format == "json" and schema is not None:
+        lines = spark.read.options(**options).text(source).select(F.col("value").alias("doc"))
+        return parse_all_documents(lines.where(F.trim("doc") != ""), schema)
     reader = spark.read.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(source)
 
 
-def unwrap_extended_json(df: DataFrame, column: str, kind: str = "$date") -> DataFrame:
-    """Replace a JSON text value like ``{"$date": "..."}`` by its inner text."""
-    inner = F.get_json_object(F.col(column), f"$['{kind}']")
-    return df.withColumn(column, F.coalesce(inner, F.col(column)))
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -65,16 +65,8 @@ def _typed(value: Column, kind: T.DataType) -> tuple[Column, Column]:
     return out, value.isNull() | out.isNotNull()
 
 
-def parse_documents(lines: DataFrame, schema: T.StructType, run_ts=None,
-                    text_col: str = "doc", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Split the lines of a dump into typed documents and unreadable lines.
-
-    Documents have the columns of ``schema``, after those of ``lines`` that ``keep``
-    names; ``_extracted_at`` is ``run_ts`` where a document has none. Missing keys and JSON null give NULL, unknown
-    keys are ignored, and repeated lines stay. A line that is not a complete
-    JSON object, or has other text where a number or time belongs, is among the
-    second result's rows, which keep all columns of ``lines``.
-    """
+def _parse(lines: DataFrame, schema: T.StructType, run_ts, text_col: str) -> tuple[DataFrame, list[Column]]:
+    """All columns of ``lines`` with ``__fits``, and the columns of the typed documents."""
     text_schema = _as_text(schema).add(UNREADABLE, T.StringType())
     # Twice, since a wrapped date may hold a wrapped number.
     plain = F.regexp_replace(F.regexp_replace(text_col, WRAPPED, "$1"), WRAPPED, "$1")
@@ -88,7 +80,28 @@ def parse_documents(lines: DataFrame, schema: T.StructType, run_ts=None,
     fits = F.coalesce(alone, F.lit(False)) & F.col(f"__text.{UNREADABLE}").isNull() & fits
     parsed = read.select(*lines.columns, document.alias("__document"), fits.alias("__fits"))
     columns = [F.col(f"__document.{name}") for name in schema.names]
-    if "_extracted_at" in schema.names:
+    if run_ts is not None and "_extracted_at" in schema.names:
         at = schema.names.index("_extracted_at")
-        columns[at] = F.coalesce(columns[at], run_ts_column(run_ts)).alias("_extracted_at")
+        columns[at] = F.coalesce(columns[at], run_ts).alias("_extracted_at")
+    return parsed, columns
+
+
+def parse_documents(lines: DataFrame, schema: T.StructType, run_ts=None,
+                    text_col: str = "doc", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split the lines of a dump into typed documents and unreadable lines.
+
+    Documents have the columns of ``schema``, after those of ``lines`` that ``keep``
+    names; ``_extracted_at`` is ``run_ts`` where a document has none. Missing keys and JSON null give NULL, unknown
+    keys are ignored, and repeated lines stay. A line that is not a complete
+    JSON object, or has other text where a number or time belongs, is among the
+    second result's rows, which keep all columns of ``lines``.
+    """
+    parsed, columns = _parse(lines, schema, run_ts_column(run_ts), text_col)
     return parsed.where("__fits").select(*keep, *columns), parsed.where("not __fits").select(*lines.columns)
+
+
+def parse_all_documents(lines: DataFrame, schema: T.StructType, text_col: str = "doc") -> DataFrame:
+    """Typed documents of a dump in which every line must fit; reading fails at one that does not."""
+    parsed, columns = _parse(lines, schema, None, text_col)
+    message = F.concat(F.lit("line does not fit the schema: "), F.substring(text_col, 1, 200))
+    return parsed.where(F.when(F.col("__fits"), True).otherwise(F.raise_error(message).cast("boolean"))).select(*columns)

@@ -4,12 +4,12 @@ import datetime as dt
 import decimal
 import json
 
+import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storeflow.operators.reshape import pivot, select_except
 from storeflow.plans.staging import stage_orders
-from storeflow.sources.collections import read_collection, unwrap_extended_json
+from storeflow.sources.collections import read_collection
 from storeflow.sources.generate import synthetic_customers
 from storeflow.sources.schemas import ORDER_DOC
 from storeflow.sources.tables import land_full_refresh, read_published
@@ -24,17 +24,7 @@ def test_json_collection_with_missing_fields_and_extended_dates(spark, tmp_path)
             {"_id": {"$oid": "a2"}, "order_id": "ORD-2", "status": None}]
     path = tmp_path / "orders.json"
     path.write_text("\n".join(json.dumps(d) for d in docs))
-    raw_schema = T.StructType([
-        T.StructField("_id", T.StringType()), T.StructField("order_id", T.StringType()),
-        T.StructField("status", T.StringType()), T.StructField("total_amount", T.DoubleType()),
-        T.StructField("items", ORDER_DOC["items"].dataType),
-        T.StructField("shipping_address", ORDER_DOC["shipping_address"].dataType),
-        T.StructField("created_at", T.StringType())])
-    raw = read_collection(spark, str(path), raw_schema, format="json")
-    raw = unwrap_extended_json(unwrap_extended_json(raw, "_id", "$oid"), "created_at")
-    raw = raw.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
-    for missing in ("customer_id", "customer_name", "customer_email", "currency", "updated_at"):
-        raw = raw.withColumn(missing, F.lit(None).cast(ORDER_DOC[missing].dataType))
+    raw = read_collection(spark, str(path), ORDER_DOC, format="json")
     staged = stage_orders(raw, "2025-01-01 00:00:00").orderBy("order_id").collect()
     assert staged[0].total_amount == decimal.Decimal("100.00")
     assert staged[0].order_created_at == dt.datetime(2024, 8, 3, 7, 5)
@@ -43,6 +33,16 @@ def test_json_collection_with_missing_fields_and_extended_dates(spark, tmp_path)
     assert raw.orderBy("order_id").first()["_id"] == "a1"
 
 
+def test_json_that_does_not_fit_stops_the_read(spark, tmp_path):
+    # made-up lines: a blank one is skipped, a word in place of a time is an error
+    path = tmp_path / "orders.json"
+    path.write_text('{"order_id": "ORD-1"}\n\n')
+    assert read_collection(spark, str(path), ORDER_DOC, format="json").count() == 1
+    path.write_text('{"order_id": "ORD-1"}\n{"order_id": "ORD-2", "created_at": "soon"}\n')
+    with pytest.raises(Exception, match="does not fit the schema"):
+        read_collection(spark, str(path), ORDER_DOC, format="json").count()
+
+
 def test_address_as_map_or_json_text(spark):
     base = spark.createDataFrame([("ORD-1",)], "order_id string")
     for address in (F.create_map(F.lit("city"), F.lit("X"), F.lit("zip"), F.lit("01234-000")),
