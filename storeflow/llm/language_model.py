@@ -10,8 +10,9 @@ The model is never held in one place, so it grows with the corpus and leaves no
 context out. Each task reads its texts in chunks and lists a chunk's distinct
 contexts. Contexts that end in the same three bytes meet in one group, which
 builds their part of the tree and sends every chunk the log probabilities it
-asked for. Only the contexts of at most two bytes, whose number is bounded,
-are sent to all workers. A node that no training text has is left out of the
+asked for. In a large corpus many tasks share the chunks that ask one group.
+Only the contexts of at most two bytes, whose number is bounded, are sent to
+all workers. A node that no training text has is left out of the
 mixture, and every decision's two probabilities still add up to one.
 """
 
@@ -38,6 +39,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 GROUPS, UPPER_DEPTH = 256, 2
 TREE = -1  # in place of a chunk's number: the row that holds a group's training contexts
 CHUNK_BYTES, ROWS_AT_ONCE = 16_000_000, 100
+CHUNKS_A_TASK = 512  # beyond this many chunks, several tasks answer for one group
+SHARDS = 64
 TEXT_BYTES_AT_ONCE = 2_000_000
 SLOT_BITS = 21
 FREQUENT_WORDS = 65_536
@@ -252,15 +255,26 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _chunk(number, pa.Table.from_batches(held))
 
 
-def _merge_group(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All training contexts of one group, and what the short contexts need of them."""
+def _merged(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of training texts among packed ones, and their counts."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         for begin in range(0, len(batch), ROWS_AT_ONCE):
             some = batch.iloc[begin:begin + ROWS_AT_ONCE]
             keys, counts = sum_by_key(np.concatenate([keys, *map(unpack, some["keys"])]),
                                       np.concatenate([counts, *map(unpack_counts, some["counts"])]))
-    keys, counts = keys[counts > 0], counts[counts > 0]
+    return keys[counts > 0], counts[counts > 0]
+
+
+def _merge_slice(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The training contexts that some of the chunks have in one group."""
+    keys, counts = _merged(batches)
+    yield pd.DataFrame({"part": [key[0]], "keys": [pack(keys)], "counts": [zlib.compress(counts.tobytes(), 1)]})
+
+
+def _merge_group(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All training contexts of one group, and what the short contexts need of them."""
+    keys, counts = _merged(batches)
     _, below = weigh(keys, counts, DEPTH, UPPER_DEPTH + 1)
     above, total = sum_by_key(*below)
     short, n = sum_by_key((keys >> U(8 * (DEPTH - UPPER_DEPTH + 1))) << U(8) | keys & U(255), counts)
@@ -269,18 +283,44 @@ def _merge_group(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
         "above": [above.tobytes()], "total": [total.tobytes()], "short": [short.tobytes()], "n": [n.tobytes()]})
 
 
+SHORT = "part int, shard int, above binary, total binary, short binary, n binary"
+
+
+def _by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each group tells about short contexts, dealt by context."""
+    for batch in batches:
+        for row in batch.itertuples():
+            above, short = np.frombuffer(row.above, np.uint64), np.frombuffer(row.short, np.uint64)
+            total, n = np.frombuffer(row.total, np.float64), np.frombuffer(row.n, np.int64)
+            in_above, in_short = (above >> U(8)) % U(SHARDS), (short >> U(8)) % U(SHARDS)
+            yield pd.DataFrame([
+                (row.part, shard, above[in_above == shard].tobytes(), total[in_above == shard].tobytes(),
+                 short[in_short == shard].tobytes(), n[in_short == shard].tobytes())
+                for shard in np.union1d(in_above, in_short).tolist()],
+                columns=["part", "shard", "above", "total", "short", "n"])
+
+
+def _merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each shard; sums are taken in the groups' order, so that they come out alike in every run."""
+    rows = rows.sort_values("part")
+    above, total = sum_by_key(np.frombuffer(b"".join(rows["above"]), np.uint64),
+                              np.frombuffer(b"".join(rows["total"]), np.float64))
+    short, n = sum_by_key(np.frombuffer(b"".join(rows["short"]), np.uint64), np.frombuffer(b"".join(rows["n"]), np.int64))
+    return pd.DataFrame({"part": [-1], "shard": [rows["shard"].iloc[0]], "above": [above.tobytes()],
+                         "total": [total.tobytes()], "short": [short.tobytes()], "n": [n.tobytes()]})
+
+
 def _short_contexts(groups: DataFrame) -> dict[int, Level]:
-    """Finished nodes for the contexts of at most UPPER_DEPTH bytes."""
-    above, total, keys, counts = [], [], [], []
-    for row in groups.select("above", "total", "short", "n").toLocalIterator():
-        above.append(np.frombuffer(row.above, np.uint64))
-        total.append(np.frombuffer(row.total, np.float64))
-        keys.append(np.frombuffer(row.short, np.uint64))
-        counts.append(np.frombuffer(row.n, np.int64))
-    if not keys:
+    """Finished nodes for the contexts of at most UPPER_DEPTH bytes, at most 2**24 of them."""
+    shards = (groups.select("part", "above", "total", "short", "n").mapInPandas(_by_shard, SHORT)
+              .groupBy("shard").applyInPandas(_merge_shard, SHORT).collect())
+    if not shards:
         return {}
-    short = sum_by_key(np.concatenate(keys), np.concatenate(counts))
-    return weigh(*short, UPPER_DEPTH, 0, (np.concatenate(above), np.concatenate(total)))[0]
+    shards.sort(key=lambda row: row.shard)
+    above, total, keys, counts = (
+        np.frombuffer(b"".join(row[name] for row in shards), kind)
+        for name, kind in (("above", np.uint64), ("total", np.float64), ("short", np.uint64), ("n", np.int64)))
+    return weigh(*sum_by_key(keys, counts), UPPER_DEPTH, 0, (above, total))[0]
 
 
 def context_values(chunks: DataFrame) -> DataFrame:
@@ -289,8 +329,13 @@ def context_values(chunks: DataFrame) -> DataFrame:
     ``chunks`` has the rows that ``_chunk`` makes. Returns ``chunk``, ``keys``
     and ``log10``, in one row for each group of contexts.
     """
-    asked = chunks.where("part is not null").select("part", "chunk", "keys", "counts")
-    groups = cut_lineage(asked.groupBy("part").applyInPandas(
+    slices = max(1, -(-chunks.where("part is null").count() // CHUNKS_A_TASK))
+    asked = chunks.where("part is not null").select(
+        "part", "chunk", "keys", "counts", F.pmod(F.xxhash64("chunk"), F.lit(slices)).alias("slice"))
+    learned = asked
+    if slices > 1:  # with one slice, this would only repeat the next step
+        learned = asked.groupBy("part", "slice").applyInPandas(_merge_slice, "part int, keys binary, counts binary")
+    groups = cut_lineage(learned.groupBy("part").applyInPandas(
         _merge_group, "part int, keys binary, counts binary, above binary, total binary, short binary, n binary"))
     short = chunks.sparkSession.sparkContext.broadcast(_short_contexts(groups))
 
@@ -311,10 +356,11 @@ def context_values(chunks: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"chunk": some["chunk"].to_numpy(), "keys": some["keys"].to_numpy(),
                                     "log10": [value[np.searchsorted(distinct, k)].tobytes() for k in keys]})
 
-    trees = groups.select("part", F.lit(TREE).cast("long").alias("chunk"), "keys", "counts")
+    trees = groups.select("part", F.lit(TREE).cast("long").alias("chunk"), "keys", "counts",
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"))
     return (trees.union(asked.withColumn("counts", F.lit(None).cast("binary")))
-            .repartition("part").sortWithinPartitions("part", "chunk")
-            .groupBy("part").applyInPandas(answer, "chunk long, keys binary, log10 binary"))
+            .repartition("part", "slice").sortWithinPartitions("part", "slice", "chunk")
+            .groupBy("part", "slice").applyInPandas(answer, "chunk long, keys binary, log10 binary"))
 
 
 def held_out(id_col: str) -> Column:

@@ -197,6 +197,25 @@ def test_leaks_are_found_where_they_were_put(spark, docs, empty):
     assert contamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_with_one_edited_stretch_are_found(spark):
+    """Every item is changed in one stretch, as far as a similarity of 0.75 allows."""
+    items, rows = [], []
+    for i in range(60):
+        words = prose(3000 + i, 40 + 4 * i).split()
+        weights = contamination.weighted(contamination.hash_words([w.encode() for w in words]))
+        at, kept = random.Random(i).randrange(len(words) * 3 // 4), words
+        for k in range(1, len(words) // 4):
+            edited = [*words[:at], *prose(5000 + i, k).split(), *words[at + k:]]
+            hashes = contamination.hash_words([w.encode() for w in edited])
+            if contamination.similarity(contamination.weighted(hashes), weights) >= 0.75:
+                kept = edited
+        items.append((i, " ".join(words)))
+        rows.append((i, f"{prose(i, 50)} {' '.join(kept)} {prose(i + 500, 50)}"))
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(60)]
+
+
 def test_scores_come_near_the_source_and_word_frequencies_add_up(spark, docs, empty):
     rnd = random.Random(4)
     parts = ["tion", "the", "re", "ing", "con", "al", "ver", "st"]
@@ -231,8 +250,10 @@ def test_the_tree_gives_every_context_one_distribution():
         assert (10 ** tree.log10(every)).sum() == pytest.approx(1)
 
 
-def test_scores_use_every_context_of_the_corpus(spark):
-    """As many distinct contexts as random words have; each one must count."""
+@pytest.mark.parametrize("chunks_a_task", [2, 512])
+def test_scores_use_every_context_of_the_corpus(spark, monkeypatch, chunks_a_task):
+    """As many distinct contexts as random words have; each one must count, however many tasks share a group."""
+    monkeypatch.setattr(language_model, "CHUNKS_A_TASK", chunks_a_task)
     texts = [(i, prose(1000 + i, 1200)) for i in range(160)]
     learned = [f"\n\n\n\n\n{t}\n".encode() for i, t in texts if zlib.crc32(str(i).encode()) % 7 != 2]
     found = [language_model.contexts(np.frombuffer(t, np.uint8)) for t in learned]
