@@ -23,7 +23,7 @@ from storeflow.plans.readers import HOT_CUSTOMER_SHARE
 from storeflow.plans.staging import stage_customers, stage_orders
 from storeflow.sources.collections import read_table
 from storeflow.sources import tables
-from storeflow.workspace import run_folder
+from storeflow.workspace import cut_lineage, run_folder
 
 
 # --------------------------------------------------------------- order history
@@ -191,8 +191,8 @@ class IncrementalCurator:
     table and each collection's cutoff (latest landing time merged so far). Each
     run reads only documents landed after the cutoff (a filter Spark pushes into the
     scan), merges them into the newest-version tables, recomputes curated
-    rows only for orders that changed or whose customer changed, and commits
-    the new tables and cutoff.
+    rows only for orders that changed or whose customer changed, writes anew
+    only the buckets that hold these, and commits the new tables and cutoff.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS):
@@ -225,27 +225,21 @@ class IncrementalCurator:
             return docs
 
         new_o, new_c = landed_since(orders, "orders"), landed_since(customers, "customers")
-        old_cur = self._read("curated_orders")
         tables.upsert_table(new_o, self.root, "latest_orders", "order_id", order_order())
         tables.upsert_table(new_c, self.root, "latest_customers", "customer_id", customer_order())
         lo = tables.read_published(self.spark, self.root, "latest_orders")
         lc = tables.read_published(self.spark, self.root, "latest_customers")
 
-        if old_cur is None:
-            cur = curated_orders(stage_orders(lo, self.run_ts), stage_customers(lc, self.run_ts),
-                                 self.run_ts, hot_key_share=HOT_CUSTOMER_SHARE)
-        else:
-            touched_orders = new_o.select(F.col("order_id").alias("__k"))
+        affected, keys = lo, lo.select("order_id")
+        if tables.exists(self.spark, self.root, "curated_orders"):
             touched_customers = new_c.select(F.col("customer_id").alias("__c"))
-            by_customer = lo.join(touched_customers, F.col("customer_id") == F.col("__c"),
-                                  "left_semi").select(F.col("order_id").alias("__k"))
-            keys = touched_orders.unionByName(by_customer).distinct()
-            affected = lo.join(keys, lo["order_id"].eqNullSafe(keys["__k"]), "left_semi")
-            fresh = curated_orders(stage_orders(affected, self.run_ts),
-                                   stage_customers(lc, self.run_ts), self.run_ts)
-            kept = old_cur.join(keys, old_cur["order_id"].eqNullSafe(keys["__k"]), "left_anti")
-            cur = kept.unionByName(fresh)
-        tables.publish_table(cur, self.root, "curated_orders")
+            by_customer = lo.join(touched_customers, F.col("customer_id") == F.col("__c"), "left_semi")
+            keys = cut_lineage(new_o.select("order_id").union(by_customer.select("order_id")).distinct())
+            changed = keys.select(F.col("order_id").alias("__k"))
+            affected = lo.join(changed, F.col("order_id").eqNullSafe(F.col("__k")), "left_semi")
+        fresh = curated_orders(stage_orders(affected, self.run_ts), stage_customers(lc, self.run_ts), self.run_ts,
+                               hot_key_share=HOT_CUSTOMER_SHARE, hot_key_source=lo)
+        tables.replace_rows(fresh, keys, self.root, "curated_orders", "order_id")
         after = dict(before)
         for collection, docs in (("orders", new_o), ("customers", new_c)):
             latest = docs.agg(F.max(F.unix_micros("_extracted_at"))).first()[0]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,32 +148,62 @@ def read_buckets(spark: SparkSession, root: str, name: str, schema: T.StructType
         *[f"{root}/{name}/v-{version}/{BUCKET}={bucket}" for bucket, version in buckets.items()])
 
 
-def upsert_table(batch: DataFrame, root: str, name: str, key: str, order_by: list[Column], base: str | None = None,
-                 version_prefix: str | None = None, n_buckets: int = 64) -> str:
-    """Merge ``batch`` into table ``name``: the first row per ``key`` in ``order_by`` order stays.
+def _rewrite_buckets(keys: DataFrame, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], root: str,
+                     name: str, key: str, base: str | None, version_prefix: str | None, n_buckets: int,
+                     order_by: list[Column] | None = None) -> str:
+    """Write anew the buckets in which ``keys`` lie; ``merge`` turns their old rows into the new ones.
 
-    Rows lie in buckets by the hash of their key. Only the buckets that the batch
-    touches are read and written, to new files; the new commit takes all others from
-    the versions that wrote them last. ``base`` is the version to merge into, by
-    default the newest. A table keeps the number of buckets that it was made with.
+    With ``order_by``, only the first of these per key stays. The new commit takes
+    all other buckets from the versions that wrote them last.
     """
-    spark = batch.sparkSession
+    spark = keys.sparkSession
     base = base or latest_version(spark, root, name)
     commit = read_commit(spark, root, name, base) if base else {"buckets": {}, "n_buckets": n_buckets}
-    n_buckets = commit["n_buckets"]
-    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-    touched = [str(row[0]) for row in batch.select(bucket).distinct().collect()]  # at most n_buckets
-    old = {b: version for b, version in commit["buckets"].items() if b in touched}
-    rows = read_buckets(spark, root, name, batch.schema, old).unionByName(batch)
-    merged = deduplicate(rows.withColumn(BUCKET, bucket).repartition(BUCKET), [BUCKET, key], order_by)
+    bucket = F.pmod(F.xxhash64(key), F.lit(commit["n_buckets"])).cast("int")
+    old, kept = {}, commit["buckets"]
+    if kept:
+        touched = {str(row[0]) for row in keys.select(bucket).distinct().collect()}  # at most n_buckets
+        old = {b: version for b, version in kept.items() if b in touched}
+        kept = {b: version for b, version in kept.items() if b not in touched}
+    merged = merge(read_buckets(spark, root, name, schema, old)).withColumn(BUCKET, bucket).repartition(BUCKET)
+    if order_by:
+        merged = deduplicate(merged, [BUCKET, key], order_by)
     version = _new_version(version_prefix)
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/{name}/v-{version}")
+    data = f"{root}/{name}/v-{version}"
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(data)
+    written = [n.partition("=")[2] for n in _list_names(spark, data) if n.startswith(f"{BUCKET}=")]
     _write_text(spark, f"{root}/{name}/{COMMITS}", version, json.dumps(
-        {"schema": json.loads(batch.schema.json()), "n_buckets": n_buckets,
-         "buckets": commit["buckets"] | dict.fromkeys(touched, version)}))
+        {"schema": json.loads(schema.json()), "n_buckets": commit["n_buckets"],
+         "buckets": kept | dict.fromkeys(written, version)}))
     return version
 
 
+def upsert_table(batch: DataFrame, root: str, name: str, key: str, order_by: list[Column], base: str | None = None,
+                 version_prefix: str | None = None, n_buckets: int = 64) -> str:
+    """Merge ``batch`` into table ``name``: the first row per ``key`` in ``order_by`` order stays.
+
+    Rows lie in buckets by the hash of their key. Only the buckets that the batch
+    touches are read and written, to new files. ``base`` is the version to merge into,
+    by default the newest. A table keeps the number of buckets that it was made with.
+    """
+    return _rewrite_buckets(batch, batch.schema, lambda old: old.unionByName(batch), root, name, key, base,
+                            version_prefix, n_buckets, order_by)
+
+
+def replace_rows(rows: DataFrame, keys: DataFrame, root: str, name: str, key: str, base: str | None = None,
+                 version_prefix: str | None = None, n_buckets: int = 64) -> str:
+    """Put ``rows`` in place of all rows of table ``name`` whose ``key`` is among ``keys``.
+
+    ``keys`` has a column named ``key`` with the key of every row in ``rows``, and of those
+    that only go; NULL is a key like any other. Buckets and ``base`` are as in :func:`upsert_table`.
+    """
+    gone = keys.select(F.col(key).alias("__gone"))
+    return _rewrite_buckets(
+        keys, rows.schema,
+        lambda old: old.join(gone, F.col(key).eqNullSafe(F.col("__gone")), "left_anti").unionByName(rows),
+        root, name, key, base, version_prefix, n_buckets)
+
+
 def land_full_refresh(df: DataFrame, root: str, name: str, extracted_at=None) -> DataFrame:
     """Replace the landed table ``name`` with this snapshot and return it.
 

@@ -27,7 +27,8 @@ from storeflow.plans.staging import stage_orders
 from storeflow.sources import tables
 from storeflow.sources.collections import table_path
 from storeflow.sources.schemas import ORDER_DOC
-from storeflow.workspace import run_folder
+from storeflow.workspace import cut_lineage, run_folder
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as a
@@ -173,7 +174,9 @@ def metrics_of(orders_docs: DataFrame) -> DataFrame:
 
 def upsert_customer_metrics(batch: DataFrame, root: str, version: str) -> None:
     """Apply a batch of order versions to the current orders and refresh the
-    metrics of exactly the customers whose orders changed."""
+    metrics of exactly the customers whose orders changed.
+
+    Only the buckets that hold these customers are written anew."""
     spark = batch.sparkSession
     if tables.has_version(spark, root, "customer_metrics", version):
         return
@@ -181,26 +184,17 @@ def upsert_customer_metrics(batch: DataFrame, root: str, version: str) -> None:
     upsert_newest_orders(batch, root, "current_orders", version)
     current = tables.read_published(
         spark, root, "current_orders", tables.find_version(spark, root, "current_orders", version))
-    touched = batch.select(F.col("order_id").alias("__k")).distinct()
-    customers = batch.select(F.col("customer_id").alias("__c"))
+    customers = batch.select("customer_id")
     if prev_orders is not None:
+        touched = batch.select(F.col("order_id").alias("__k")).distinct()
         old = tables.read_published(spark, root, "current_orders", prev_orders)
-        customers = customers.unionByName(
-            old.join(touched, old["order_id"].eqNullSafe(touched["__k"]), "left_semi")
-            .select(F.col("customer_id").alias("__c")))
-    customers = customers.distinct()
-    fresh = metrics_of(current.join(customers, current["customer_id"].eqNullSafe(
-        customers["__c"]), "left_semi"))
-    prev_metrics = tables.version_before(spark, root, "customer_metrics", version)
-    if prev_metrics is None:
-        merged = fresh
-    else:
-        old_m = tables.read_published(spark, root, "customer_metrics", prev_metrics)
-        kept = old_m.join(customers, old_m["customer_id"].eqNullSafe(customers["__c"]),
-                          "left_anti")
-        merged = kept.unionByName(fresh)
-    tables.publish_table(merged.select(*METRIC_COLUMNS), root, "customer_metrics",
-                         version_prefix=version)
+        customers = customers.union(
+            old.join(touched, old["order_id"].eqNullSafe(touched["__k"]), "left_semi").select("customer_id"))
+    customers = cut_lineage(customers.distinct())
+    changed = customers.select(F.col("customer_id").alias("__c"))
+    fresh = metrics_of(current.join(changed, F.col("customer_id").eqNullSafe(F.col("__c")), "left_semi"))
+    tables.replace_rows(fresh.select(*METRIC_COLUMNS), customers, root, "customer_metrics", "customer_id",
+                        tables.version_before(spark, root, "customer_metrics", version), version)
 
 
 def customer_metrics_stream(stream: DataFrame, root: str, checkpoint: str,

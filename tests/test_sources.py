@@ -100,3 +100,21 @@ def test_upsert_writes_only_the_touched_buckets(spark, tmp_path):
     assert len(before & set(found.inputFiles())) >= len(before) - 3
     tables.upsert_table(batch.where("false"), root, "t", "k", order)
     assert read_published(spark, root, "t").count() == len(want)
+
+
+def test_replacing_rows_by_key_leaves_other_buckets_alone(spark, tmp_path):
+    from storeflow.sources import tables
+    root, schema = str(tmp_path), "k string, v int"
+    first = spark.createDataFrame([(f"k{i}", 1) for i in range(10)] + [(None, 1)], schema)
+    tables.replace_rows(first, first, root, "t", "k", n_buckets=64)
+    before = set(read_published(spark, root, "t").inputFiles())
+    rows = spark.createDataFrame([("k7", 2), ("new", 2), ("new", 2), (None, 2)], schema)
+    keys = spark.createDataFrame([("k7",), ("k8",), ("new",), (None,), ("absent",)], "k string")
+    for _ in range(2):  # a replay changes nothing
+        tables.replace_rows(rows, keys, root, "t", "k")
+        found = read_published(spark, root, "t")
+        want = [(f"k{i}", 1) for i in range(10) if i not in (7, 8)] + [("k7", 2), ("new", 2), ("new", 2), (None, 2)]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert len(before & set(found.inputFiles())) >= len(before) - 5
+    tables.replace_rows(rows.where("false"), read_published(spark, root, "t"), root, "t", "k")
+    assert read_published(spark, root, "t").count() == 0
