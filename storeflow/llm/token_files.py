@@ -13,18 +13,23 @@ any order; ``start`` is the number of ids before it) and ``frequencies``.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeflow.llm.byte_pairs import WORDS, byte_characters
-from storeflow.llm.chunks import ChunkCache, TextEncoder, tokenizer_path
+from storeflow.llm.chunks import CHUNKS, SPACES, tokenizer_path
 from storeflow.workspace import run_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -41,6 +46,15 @@ BLOCK_TOKENS = 1 << 19
 LANES = 1024
 CHECKPOINT_STEPS = 256
 
+# Texts that cannot simply be cut at every space.
+SPACES_IN_A_ROW = f"^ | $|[{SPACES.encode().decode('unicode_escape')}] "
+# Marks that make one word when they follow letters.
+MARKS = ",.;:!?"
+# Characters of all remembered words, with so many more for each of them.
+REMEMBERED, ENTRY_COST = 20_000_000, 8
+WORDS_A_CALL = 32
+CHARACTERS_A_CALL = 12_000_000
+
 
 class Frequencies:
     """Counts scaled to a power of two, and where each id's range starts."""
@@ -114,34 +128,101 @@ def decode_block(block: bytes, table: Frequencies) -> np.ndarray:
     return ids
 
 
-@lru_cache(maxsize=2)
-def _library(path: str) -> TextEncoder:
-    """The library's encoder for a byte-level vocabulary.
+class LibraryEncoder:
+    """Encodes many texts at once with the library's model for a byte-level vocabulary.
 
-    Its model is called word by word, which costs half of a call for each
-    chunk; only chunks that hold a special string take the whole way.
+    The texts are cut into chunks where a space starts. Each distinct chunk is cut
+    into words once, and the model merges all words it has not met before in a few
+    calls, with a byte between them that no UTF-8 text holds and no token spans.
+    Only chunks that hold a special string take the library's whole way.
     """
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    shown = {byte: character for character, byte in byte_characters().items()}
-    merge = tokenizer.model.tokenize
 
-    def encode_word(word: str) -> bytes:
-        letters = word.encode("utf-8", "replace").decode("latin-1").translate(shown)
-        return np.array([token.id for token in merge(letters)], "<u4").tobytes()
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.shown = {byte: character for character, byte in byte_characters().items()}
+        self.between = self.shown[0xFF]
+        self.between_id = self.tokenizer.token_to_id(self.between)
+        if any(self.between in token for token in self.tokenizer.get_vocab(False) if token != self.between):
+            raise ValueError(f"{path} has a token that is no part of any UTF-8 text")
+        self.merge = self.tokenizer.model.tokenize
+        self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED
+
+    def __call__(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text; a missing one has none."""
+        texts = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
+        spaced = pc.match_substring_regex(texts, SPACES_IN_A_ROW)
+        plain = pc.split_pattern(texts.filter(pc.invert(spaced)), " ")
+        others = [CHUNKS.findall(text) for text in texts.filter(spaced).to_pylist()]
+
+        # Numbers of the chunks of all plain texts, then of the others.
+        pieces = plain.flatten().dictionary_encode()
+        chunks = [" " + piece for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        numbers = pieces.indices.to_numpy().copy()
+        ends = np.cumsum(pc.list_value_length(plain).to_numpy(), dtype=np.int64)
+        # No space stands before the first chunk of a text.
+        numbers[ends - pc.list_value_length(plain).to_numpy()] = len(chunks) + np.arange(len(ends))
+        chunks += pc.list_element(plain, 0).to_pylist()
+        more = pa.array(chain.from_iterable(others), pa.large_string()).dictionary_encode()
+        numbers = np.concatenate([numbers, len(chunks) + more.indices.to_numpy()])
+        chunks += more.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ends = np.concatenate([ends, len(pieces) + np.cumsum([len(o) for o in others], dtype=np.int64)])
+
+        found = self._encode_chunks(chunks)
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        n = sizes[numbers]
+        after = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+        # Where each id stands among those of the distinct chunks.
+        places = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[numbers] - after[:-1], n)
+        places += np.arange(len(places), dtype=np.int32)
+        cut = np.split(np.frombuffer(b"".join(found), "<u4")[places], after[ends])
+        order = np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable")
+        return [cut[at] for at in np.argsort(order)]
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        if self.room < 0:
+            self.known, self.room = {}, REMEMBERED
+        known, joined = self.known, {}
+        words, cut = set(), {}
+        for chunk in chunks:
+            if chunk in known:
+                continue
+            letters = chunk.rstrip(MARKS)
+            one_word = letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha())
+            if one_word and letters == chunk:
+                words.add(chunk)
+            elif self.special.search(chunk):
+                joined[chunk] = np.array(
+                    self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                cut[chunk] = found = (
+                    (letters, chunk[len(letters):]) if one_word else WORDS.findall(chunk))
+                words.update(found)
+        new = [word for word in words if word not in known]
+        for at in range(0, len(new), WORDS_A_CALL):
+            self._merge_words(new[at:at + WORDS_A_CALL])
+        for chunk, found in cut.items():
+            joined[chunk] = b"".join([known[word] for word in found])
+        self.room -= sum(map(len, new)) + ENTRY_COST * len(new)
+        return [joined[chunk] if chunk in joined else known[chunk] for chunk in chunks]
+
+    def _merge_words(self, words: list[str]) -> None:
+        letters = b"\xff".join([word.encode("utf-8", "replace") for word in words])
+        tokens = self.merge(letters.decode("latin-1").translate(self.shown))
+        ids = np.fromiter(map(attrgetter("id"), tokens), "<u4", len(tokens))
+        ends = (np.flatnonzero(ids == self.between_id) * 4).tolist()
+        ids = ids.tobytes()
+        self.known.update(zip(words, [ids[start:end] for start, end in zip(
+            [0, *[end + 4 for end in ends]], [*ends, len(ids)], strict=True)], strict=True))
 
-    words = ChunkCache(encode_word)
 
-    def encode_chunk(chunk: str) -> bytes:
-        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-            return encode_word(chunk)
-        if any(text in chunk for text in special):
-            return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(words.__getitem__, WORDS.findall(chunk)))
-
-    return TextEncoder(encode_chunk)
+@lru_cache(maxsize=2)
+def _library(path: str) -> LibraryEncoder:
+    return LibraryEncoder(path)
 
 
 def _tokenize(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
@@ -150,7 +231,9 @@ def _tokenize(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end, before = _library(vocabulary_path), np.array([end_id], "<u4"), 0
         for batch in batches:
-            ids = [np.concatenate([encode(text), end]) for text in batch["text"]]
+            call = np.cumsum([len(text or "") for text in batch["text"]]) // CHARACTERS_A_CALL
+            ids = [np.concatenate([found, end]) for _, texts in batch["text"].groupby(call)
+                   for found in encode(texts)]
             n = np.array([len(i) for i in ids], np.int64)
             yield pd.DataFrame({
                 "part": batch["part"], "doc_id": batch["doc_id"], "n_tokens": n,

@@ -97,6 +97,25 @@ def test_token_files_give_every_id_back(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_library_encoder_merges_each_new_word_once_and_many_in_a_call():
+    path = tokenizer_path(token_files.VOCABULARY)
+    library = Tokenizer.from_file(path)
+    encode = token_files.LibraryEncoder(path)
+    merge, calls = encode.merge, []
+    encode.merge = lambda letters: calls.append(letters) or merge(letters)
+    rnd = random.Random(6)
+    # Made-up texts: letters of several scripts, marks, runs of white space and a special string.
+    pieces = [" ", "  ", "\n", "\t", "\u3000", "\xa0", "a", "the", "\u00e9", "e\u0301", "\u00ff", "\u4e2d\u6587",
+              "12", "\u00b2", "'s", "'", ",", "!?", "\0", "<|endoftext|>"]
+    texts = ["", None, " ", *("".join(rnd.choices(pieces, k=12)) for _ in range(3000))]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert 0 < len(calls) <= len(encode.known) // token_files.WORDS_A_CALL + 1
+    calls.clear()
+    encode(texts)
+    assert not calls
+
+
 def test_blocks_decode_in_parts_and_notice_damage():
     rnd = np.random.default_rng(1)
     ids = (rnd.pareto(1.0, 700_000) * 5).astype(np.int64) % 70_000
